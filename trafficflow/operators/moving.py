@@ -117,3 +117,10 @@ FROM (SELECT t, COUNT(*) AS records, COUNT(DISTINCT name) AS platoons, AVG(v) AS
       FROM trajectories WHERE v > 0 AND NOT isnan(v) GROUP BY t) g
 ORDER BY records DESC, t LIMIT 10
 """
+
+MOVING_ROWS_WITH_STEP_SQL = """
+SELECT m.*, d.step
+FROM (SELECT * FROM trajectories WHERE v > 0 AND NOT isnan(v)) m
+JOIN (SELECT t, CAST(DENSE_RANK() OVER (ORDER BY t) - 1 AS BIGINT) AS step
+      FROM (SELECT DISTINCT t FROM trajectories WHERE v > 0 AND NOT isnan(v)) u) d USING (t)
+"""
