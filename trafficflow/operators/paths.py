@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from trafficflow.operators.traversals import link_traversals
 
-# Costs are compared after rounding to this many decimals, so that paths
-# whose exact costs are equal but whose floating-point sums differ in the
-# last bits count as ties and are separated by their number of links.
-_COST_DIGITS = 6
+# Costs are compared in whole microseconds, so that paths whose exact costs
+# are equal but whose floating-point sums differ in the last bits count as
+# ties and are separated by their number of links. The comparison key packs
+# (cost in microseconds, links) into one BIGINT, which Spark aggregates with
+# a hash aggregate.
+_COST_UNITS = 1_000_000
+_HOP_BITS = 12
 
 
 def link_costs(traj: DataFrame, links: DataFrame) -> DataFrame:
@@ -38,47 +41,71 @@ def link_costs(traj: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _key(cost, hops):
+    return F.round(cost * F.lit(_COST_UNITS)).cast("long") * F.lit(1 << _HOP_BITS) + hops.cast("long")
+
+
 def _best(paths: DataFrame) -> DataFrame:
-    key = F.struct(F.round("cost", _COST_DIGITS).alias("k"), F.col("hops").alias("h"), F.col("cost").alias("c"))
+    """The least (cost, links) per pair; ``key`` is the packed comparison key."""
     return (
-        paths.groupBy("orig", "dest")
-        .agg(F.min(key).alias("_b"))
-        .select("orig", "dest", F.col("_b.c").alias("cost"), F.col("_b.h").alias("hops"))
+        paths.withColumn("key", _key(F.col("cost"), F.col("hops")))
+        .groupBy("orig", "dest")
+        .agg(F.min("key").alias("key"), F.min_by("cost", "key").alias("cost"))
+        .withColumn("hops", (F.col("key") % F.lit(1 << _HOP_BITS)).cast("int"))
+    )
+
+
+def _extend(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Paths of ``a`` followed by paths of ``b`` that start where they end."""
+    return a.alias("a").join(b.alias("b"), F.col("a.dest") == F.col("b.orig")).where(
+        F.col("a.orig") != F.col("b.dest")
+    ).select(
+        F.col("a.orig").alias("orig"),
+        F.col("b.dest").alias("dest"),
+        (F.col("a.cost") + F.col("b.cost")).alias("cost"),
+        (F.col("a.hops") + F.col("b.hops")).alias("hops"),
     )
 
 
-def all_pairs_least_cost(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(orig, dest, cost, hops) of least-cost paths over ``edges`` (src, dst, cost)."""
+def all_pairs_least_cost(edges: DataFrame, max_rounds: int = 64, checkpoint_every: int = 4) -> DataFrame:
+    """(orig, dest, cost, hops) of least-cost paths over ``edges`` (src, dst, cost).
+
+    Semi-naive squaring: a round combines only pairs changed in the previous
+    round with all known pairs, since two unchanged pairs were combined
+    before. The iteration stops when no pair changes. Rounds are cached and
+    checkpointed every ``checkpoint_every`` rounds, so recovery after a lost
+    executor replays at most that many rounds.
+    """
+    cols = ["orig", "dest", "cost", "hops"]
     paths = _best(
         edges.where(F.col("src") != F.col("dst")).select(
             F.col("src").alias("orig"), F.col("dst").alias("dest"), "cost", F.lit(1).alias("hops")
         )
     ).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        left = paths.alias("a")
-        right = paths.alias("b")
-        joined = left.join(right, F.col("a.dest") == F.col("b.orig")).where(
-            F.col("a.orig") != F.col("b.dest")
-        ).select(
-            F.col("a.orig").alias("orig"),
-            F.col("b.dest").alias("dest"),
-            (F.col("a.cost") + F.col("b.cost")).alias("cost"),
-            (F.col("a.hops") + F.col("b.hops")).alias("hops"),
-        )
-        nxt = _best(paths.unionByName(joined)).checkpoint(eager=True)
-        changed = (
-            nxt.alias("n").join(paths.alias("p"), ["orig", "dest"], "left")
-            .where(
-                F.col("p.cost").isNull()
-                | (F.round(F.col("n.cost"), _COST_DIGITS) != F.round(F.col("p.cost"), _COST_DIGITS))
-                | (F.col("n.hops") != F.col("p.hops"))
-            )
-            .count()
-        )
+    delta = paths
+    cached = []
+    for round_no in range(1, max_rounds + 1):
+        known = paths.select(*cols)
+        changed = delta.select(*cols)
+        candidates = _extend(changed, known).unionByName(_extend(known, changed))
+        nxt = _best(known.unionByName(candidates))
+        if round_no % checkpoint_every == 0:
+            nxt = nxt.checkpoint(eager=True)
+            for df in cached:
+                df.unpersist()
+            cached = []
+        else:
+            nxt = nxt.persist()
+            cached.append(nxt)
+        prev = paths.select("orig", "dest", F.col("key").alias("_old"))
+        delta = nxt.join(prev, ["orig", "dest"], "left").where(
+            F.col("_old").isNull() | (F.col("key") < F.col("_old"))
+        ).drop("_old").persist()
+        cached.append(delta)
         paths = nxt
-        if changed == 0:
+        if delta.isEmpty():
             break
-    return paths
+    return paths.select(*cols)
 
 
 def shortest_travel_times(traj: DataFrame, links: DataFrame) -> DataFrame:
