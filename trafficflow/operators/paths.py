@@ -1,13 +1,15 @@
 """Least expected travel times between all pairs of nodes.
 
 Link costs are observed mean traversal times, or free-flow time for links
-never traversed. All-pairs least costs are computed by repeated min-plus
-squaring of the path table with joins: after round k every least-cost path
-of up to 2^k links is known, so the number of rounds is the logarithm of the
-longest shortest path in links. Each pair keeps the lexicographically least
-(cost, links) so that, among least-cost paths, the one with the fewest links
-wins. Each round's table is checkpointed into the shared checkpoint folder
-to cut the lineage of the iteration.
+never traversed. All-pairs least costs are computed by semi-naive path
+extension with joins: each round extends only the pairs whose best path
+changed in the previous round by one road link, so the rows a round handles
+are the changed pairs times the out-degree of their end node, not all pairs
+times all pairs as in min-plus squaring. The number of rounds is the largest
+number of links on a least-cost path. Each pair keeps the lexicographically
+least (cost, links) so that, among least-cost paths, the one with the fewest
+links wins. Rounds are checkpointed into the shared checkpoint folder to cut
+the lineage of the iteration.
 """
 
 from __future__ import annotations
@@ -67,45 +69,71 @@ def _extend(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
-def all_pairs_least_cost(edges: DataFrame, max_rounds: int = 64, checkpoint_every: int = 4) -> DataFrame:
+def _merge(state: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The next state: best (cost, hops) per pair and whether a candidate improved it.
+
+    One aggregate over the old state and the new candidates, so each round
+    reads the previous state once and the plan grows linearly with rounds.
+    """
+    rows = state.select("orig", "dest", "cost", "key", F.lit(False).alias("_new")).unionByName(
+        candidates.select(
+            "orig", "dest", "cost", _key(F.col("cost"), F.col("hops")).alias("key"),
+            F.lit(True).alias("_new"),
+        )
+    )
+    return (
+        rows.groupBy("orig", "dest")
+        .agg(
+            F.min("key").alias("key"),
+            F.min_by("cost", "key").alias("cost"),
+            F.min(F.when(~F.col("_new"), F.col("key"))).alias("_old"),
+            F.min(F.when(F.col("_new"), F.col("key"))).alias("_cand"),
+        )
+        .select(
+            "orig", "dest", "cost", "key",
+            (F.col("key") % F.lit(1 << _HOP_BITS)).cast("int").alias("hops"),
+            (F.col("_old").isNull() | (F.col("_cand") < F.col("_old"))).alias("changed"),
+        )
+    )
+
+
+def all_pairs_least_cost(edges: DataFrame, max_rounds: int | None = None,
+                         checkpoint_every: int = 4) -> DataFrame:
     """(orig, dest, cost, hops) of least-cost paths over ``edges`` (src, dst, cost).
 
-    Semi-naive squaring: a round combines only pairs changed in the previous
-    round with all known pairs, since two unchanged pairs were combined
-    before. The iteration stops when no pair changes. Rounds are cached and
+    Semi-naive extension: a round appends one edge to the pairs that changed
+    in the previous round; a pair that did not change was extended before.
+    The iteration stops when no pair changes, which happens after at most as
+    many rounds as there are nodes, since costs are positive. The edge table
+    is joined by plain equi-join, so Spark broadcasts it only when its
+    measured size is under the broadcast threshold. Rounds are cached and
     checkpointed every ``checkpoint_every`` rounds, so recovery after a lost
     executor replays at most that many rounds.
     """
     cols = ["orig", "dest", "cost", "hops"]
-    paths = _best(
+    steps = _best(
         edges.where(F.col("src") != F.col("dst")).select(
             F.col("src").alias("orig"), F.col("dst").alias("dest"), "cost", F.lit(1).alias("hops")
         )
-    ).checkpoint(eager=True)
-    delta = paths
+    ).select(*cols).checkpoint(eager=True)
+    if max_rounds is None:
+        max_rounds = max(steps.select("orig").union(steps.select("dest")).distinct().count(), 1)
+    state = _best(steps).withColumn("changed", F.lit(True)).checkpoint(eager=True)
     cached = []
     for round_no in range(1, max_rounds + 1):
-        known = paths.select(*cols)
-        changed = delta.select(*cols)
-        candidates = _extend(changed, known).unionByName(_extend(known, changed))
-        nxt = _best(known.unionByName(candidates))
+        candidates = _extend(state.where("changed").select(*cols), steps)
+        state = _merge(state, candidates)
         if round_no % checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
+            state = state.checkpoint(eager=True)
             for df in cached:
                 df.unpersist()
             cached = []
         else:
-            nxt = nxt.persist()
-            cached.append(nxt)
-        prev = paths.select("orig", "dest", F.col("key").alias("_old"))
-        delta = nxt.join(prev, ["orig", "dest"], "left").where(
-            F.col("_old").isNull() | (F.col("key") < F.col("_old"))
-        ).drop("_old").persist()
-        cached.append(delta)
-        paths = nxt
-        if delta.isEmpty():
+            state = state.persist()
+            cached.append(state)
+        if state.where("changed").isEmpty():
             break
-    return paths.select(*cols)
+    return state.select(*cols)
 
 
 def shortest_travel_times(traj: DataFrame, links: DataFrame) -> DataFrame:
