@@ -119,18 +119,20 @@ def all_pairs_least_cost(edges: DataFrame, max_rounds: int | None = None,
     if max_rounds is None:
         max_rounds = max(steps.select("orig").union(steps.select("dest")).distinct().count(), 1)
     state = _best(steps).withColumn("changed", F.lit(True)).checkpoint(eager=True)
-    cached = []
-    for round_no in range(1, max_rounds + 1):
-        candidates = _extend(state.where("changed").select(*cols), steps)
-        state = _merge(state, candidates)
-        if round_no % checkpoint_every == 0:
-            state = state.checkpoint(eager=True)
-            for df in cached:
-                df.unpersist()
-            cached = []
-        else:
-            state = state.persist()
+    round_no = 0
+    while round_no < max_rounds:
+        # A batch of rounds runs as one job; once nothing changes, further
+        # rounds have no candidates and leave the state as it is, so
+        # convergence is only tested where the batch is checkpointed.
+        cached = []
+        for _ in range(min(checkpoint_every, max_rounds - round_no)):
+            candidates = _extend(state.where("changed").select(*cols), steps)
+            state = _merge(state, candidates).persist()
             cached.append(state)
+            round_no += 1
+        state = state.checkpoint(eager=True)
+        for df in cached:
+            df.unpersist()
         if state.where("changed").isEmpty():
             break
     return state.select(*cols)
