@@ -195,3 +195,34 @@ def test_console_prints_untruncated(spark, capfd):
     assert long_link in capfd.readouterr().out
     assert C.read_stats_latest(spark, f"{out}/printed").count() == 1
     assert os.path.isdir(f"{out}/printed")
+
+
+def test_paced_replay_resumes_without_loss_or_doubles(spark):
+    from trafficflow.schema import RECORD_FIELDS, TRAJECTORY_SCHEMA
+    from trafficflow.streaming import replay as R
+
+    # Made-up trajectory rows: a repeated row, NaN, null and zero speeds,
+    # and a time whose only row is stopped, which must get no step.
+    rows = [
+        ("p1", 5, "N1", "W1", 10.0, "L1", 1.0, 2.0, 3.0),
+        ("p1", 5, "N1", "W1", 10.0, "L1", 1.0, 2.0, 3.0),
+        ("p2", 5, "N1", "W1", 10.0, "L2", 4.0, 2.0, float("nan")),
+        ("p2", 5, "N1", "W1", 15.0, "L2", 5.0, 2.0, None),
+        ("p1", 5, "N1", "W1", 20.0, "L1", 6.0, 2.0, 0.0),
+        ("p1", 5, "N1", "W1", 25.0, "L1", 7.0, 2.0, 4.5),
+        ("p2", 5, "N1", "W1", 25.0, "L3", 8.0, 2.0, 1.5),
+        ("p2", 5, "N1", "W1", 30.0, "L3", 9.0, 2.0, 2.5),
+        ("p3", 5, "N2", "W2", 35.0, "L4", 1.0, 2.0, 8.0),
+    ]
+    traj = spark.createDataFrame(rows, TRAJECTORY_SCHEMA)
+    out = run_dir(spark, "replay-test")
+    kw = dict(staging_path=f"{out}/staging", topic_path=f"{out}/topic", pause=0.0)
+    assert R.paced_replay(spark, traj, last_step=1, **kw) == 2
+    assert R.paced_replay(spark, traj, restage=False, **kw) == 2
+    assert R.paced_replay(spark, traj, restage=False, **kw) == 0
+    got = [tuple(r) for r in R.read_published(spark, f"{out}/topic").collect()]
+    moving = [r for r in rows if r[8] is not None and r[8] == r[8] and r[8] > 0]
+    steps = {t: k for k, t in enumerate(sorted({r[4] for r in moving}))}
+    expected = [r + (steps[r[4]],) for r in moving]
+    assert bag(got) == bag(expected)
+    assert R.read_published(spark, f"{out}/topic").columns == [*RECORD_FIELDS, "step"]

@@ -1,8 +1,8 @@
 """The producer: publish moving trajectory records as JSON messages, step by step.
 
 Steps are the distinct times of moving rows in ascending order, numbered
-from 0 without a single-task sort. Rows are stored by step first, so each
-release reads only its own partition folder.
+from 0 without a single-task sort. Messages are encoded and stored by step
+first, so each release reads only its own partition folder.
 
 Two ways to publish:
 
@@ -38,24 +38,37 @@ DEFAULT_TOPIC = "uxsim"
 _FOLDER_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("step", T.LongType(), True)])
 
 
-def to_messages(rows: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Keyless messages with the envelope columns, one per row, plus ``step``.
+def encode_steps(rows: DataFrame) -> DataFrame:
+    """Each row's JSON message value, with its ``step``."""
+    return rows.select(
+        encode_record(TRAJECTORY_SCHEMA).cast("binary").alias("value"),
+        F.col("step").cast("long").alias("step"),
+    )
+
+
+def with_envelope(encoded: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Keyless messages with the envelope columns around encoded ``value`` and ``step``.
 
     Offsets and partitions are assigned by the broker; the folder form
     leaves the offset null and uses the writing task as partition.
     """
-    return rows.select(
+    return encoded.select(
         F.lit(None).cast("binary").alias("key"),
-        encode_record(TRAJECTORY_SCHEMA).cast("binary").alias("value"),
+        F.col("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
         F.lit(None).cast("long").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
-        F.col("step").cast("long").alias("step"),
+        F.col("step"),
     )
 
 
+def to_messages(rows: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Keyless messages with the envelope columns, one per row, plus ``step``."""
+    return with_envelope(encode_steps(rows), topic)
+
+
 def _write(messages: DataFrame, topic_path: str | None, kafka_options: dict | None) -> None:
     if kafka_options:
         (
@@ -81,10 +94,14 @@ def publish_bulk(spark: SparkSession, traj: DataFrame, topic_path: str | None =
 
 
 def stage_steps(traj: DataFrame, staging_path: str) -> int:
-    """Store the moving rows partitioned by step; returns the number of steps."""
-    rows = with_steps(traj)
-    rows.repartition("step").write.mode("overwrite").partitionBy("step").parquet(staging_path)
-    last = rows.sparkSession.read.parquet(staging_path).agg(F.max("step")).first()[0]
+    """Store the moving rows' messages partitioned by step; returns the number of steps.
+
+    Messages are encoded here, in one distributed job, so that a release
+    only copies its step's stored messages.
+    """
+    encoded = encode_steps(with_steps(traj))
+    encoded.repartition("step").write.mode("overwrite").partitionBy("step").parquet(staging_path)
+    last = traj.sparkSession.read.parquet(staging_path).agg(F.max("step")).first()[0]
     return 0 if last is None else int(last) + 1
 
 
@@ -126,8 +143,8 @@ def paced_replay(spark: SparkSession, traj: DataFrame, staging_path: str,
     staged = spark.read.parquet(staging_path)
     done = 0
     for step in range(start, stop):
-        rows = staged.where(F.col("step") == step).select(*RECORD_FIELDS, "step")
-        _write(to_messages(rows, topic), topic_path, kafka_options)
+        rows = staged.where(F.col("step") == step).select("value", "step")
+        _write(with_envelope(rows, topic), topic_path, kafka_options)
         if ledger_path:
             spark.createDataFrame([(step,)], "step bigint").write.mode("append").parquet(ledger_path)
         done += 1
