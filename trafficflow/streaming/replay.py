@@ -83,12 +83,14 @@ def publish_bulk(spark: SparkSession, traj: DataFrame, topic_path: str | None =
                  kafka_options: dict | None = None, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Publish every moving row as one message in a single job; returns the filter audit.
 
-    Rows are spread over tasks by platoon name and sorted by step inside
-    each task, so each task's output is in step order.
+    Rows are range-partitioned on (step, name, x) and sorted by step inside
+    each task, so each task's output is in step order and task i's steps
+    precede task i + 1's. Range bounds come from a sample, so a step or
+    platoon holding a large share of the rows is split over several tasks.
     """
     audit = filter_audit(traj).first()
     print(f"moving filter: {audit['rows_before']} -> {audit['rows_after']} rows")
-    rows = with_steps(traj).repartition("name").sortWithinPartitions("step")
+    rows = with_steps(traj).repartitionByRange("step", "name", "x").sortWithinPartitions("step")
     _write(to_messages(rows, topic), topic_path, kafka_options)
     return spark.createDataFrame([audit])
 
@@ -97,10 +99,12 @@ def stage_steps(traj: DataFrame, staging_path: str) -> int:
     """Store the moving rows' messages partitioned by step; returns the number of steps.
 
     Messages are encoded here, in one distributed job, so that a release
-    only copies its step's stored messages.
+    only copies its step's stored messages. Range partitioning on
+    (step, name, x) keeps most steps within one task, so one file, while a
+    step holding a large share of the rows is split over several tasks.
     """
-    encoded = encode_steps(with_steps(traj))
-    encoded.repartition("step").write.mode("overwrite").partitionBy("step").parquet(staging_path)
+    encoded = encode_steps(with_steps(traj).repartitionByRange("step", "name", "x"))
+    encoded.write.mode("overwrite").partitionBy("step").parquet(staging_path)
     last = traj.sparkSession.read.parquet(staging_path).agg(F.max("step")).first()[0]
     return 0 if last is None else int(last) + 1
 
