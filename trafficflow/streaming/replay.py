@@ -34,7 +34,8 @@ from trafficflow.operators.moving import filter_audit, with_steps
 from trafficflow.schema import MESSAGE_SCHEMA, RECORD_FIELDS, TRAJECTORY_SCHEMA
 from trafficflow.operators.messages import decode_records
 
-DEFAULT_TOPIC = "uxsim"
+# Topic written when none is given; the name the message table carries.
+DEFAULT_TOPIC = "traffic_feed"
 _FOLDER_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("step", T.LongType(), True)])
 
 
