@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -13,6 +15,9 @@ from trafficflow.session import shared_dir
 #: The whitespace that separates words: space, tab, newline, vertical tab, form feed, return.
 SPACE = r"[\x20\x09-\x0D]"
 
+#: The folders of staged tables, by table.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_path(spark: SparkSession, name: str) -> str:
     """An unused path in the folder that all executors share."""
@@ -28,7 +33,25 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = shared_path(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete staged tables that no later step reads, and let Spark free its shuffle files.
+
+    Spark removes shuffle files once the driver has collected the plans that made
+    them as garbage. A driver with memory to spare does so late, and in a job of many
+    steps their files would pile up on the executors' disks.
+    """
+    jvm = tables[0].sparkSession.sparkContext._jvm
+    conf = tables[0].sparkSession.sparkContext._jsc.hadoopConfiguration()
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+        path.getFileSystem(conf).delete(path, True)
+    gc.collect()
+    jvm.System.gc()
 
 
 def words(text: Column) -> Column:

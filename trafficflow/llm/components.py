@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficflow.llm.common import staged
+from trafficflow.llm.common import discard, staged
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -30,6 +30,8 @@ def components(links: DataFrame) -> DataFrame:
                     (F.least("component", "near", "far") < F.col("component")).alias("moved")),
             "components",
         )
-        now = after.drop("moved")
-        if after.where("moved").isEmpty():
-            return now
+        discard(now)
+        now = after
+        if now.where("moved").isEmpty():
+            discard(both)
+            return now.drop("moved")

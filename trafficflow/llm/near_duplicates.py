@@ -5,10 +5,10 @@ hash pick one of 128 buckets, and every bucket keeps its smallest remainder in
 16 bits: the number of leading zeros and ten bits that follow (HyperMinHash).
 Four registers make a band. Documents that agree in a band are candidates: they
 are compared with the band's leader, first by registers, with the chance of
-accidental matches taken off, and then on their full sets. Only where the members
-of a band are not all connected by then does the search go on, with new leaders,
-until no pair is left that could join two groups. No step forms all pairs of a
-band.
+accidental matches taken off, and then on their full sets. Where that leaves the
+members of a band in several groups, those outside its largest group are compared
+with the others by registers, in blocks of bounded size. No step puts out all
+pairs of a band.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficflow.llm.common import staged, table
+from trafficflow.llm.common import discard, staged, table
 from trafficflow.llm.components import components
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -124,8 +124,62 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int,
     full = staged(docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_node"), "left_semi")
                   .mapInPandas(sets, "node long, set array<long>"), "sets")
     common = F.size(F.array_intersect("sa", "sb"))
-    return likely.join(full.toDF("a", "sa"), "a").join(full.toDF("b", "sb"), "b").where(
-        100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
+    found = staged(likely.join(full.toDF("a", "sa"), "a").join(full.toDF("b", "sb"), "b").where(
+        100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b"), "found")
+    discard(likely, full)
+    return found
+
+
+def _apart(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of bands whose members lie in several groups, with the group as ``component``."""
+    rows = staged(rows.drop("component").join(groups, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")), "bands")
+    several = rows.groupBy("band", "key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return rows.join(several.select("band", "key"), ["band", "key"], "left_semi")
+
+
+def _across(least: float, percent: int):
+    """Pairs of an outsider and another member of its block, of different groups, that registers find similar."""
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, unit in block.groupby(["band", "key", "part", "slice"]):
+            node, group, n = (unit[c].to_numpy() for c in ("node", "component", "n_shingles"))
+            marks = np.frombuffer(b"".join(unit["registers"]), np.uint16).reshape(len(unit), -1)
+            member = np.flatnonzero(~unit["outside"].to_numpy())
+            for i in np.flatnonzero(unit["outside"].to_numpy()):
+                low, high = np.minimum(n[i], n[member]), np.maximum(n[i], n[member])
+                near = member[(group[member] != group[i]) & (100 * low >= percent * high)]
+                near = near[((marks[near] == marks[i]).mean(axis=1) - ACCIDENT) / (1 - ACCIDENT) >= least]
+                found.append(np.column_stack([np.minimum(node[i], node[near]), np.maximum(node[i], node[near])]))
+        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
+    return run
+
+
+def _pairs_across_groups(rows: DataFrame, nodes: DataFrame, percent: int, size: int = 2000) -> DataFrame:
+    """Likely pairs between the groups of a band.
+
+    Members of a band's largest group need no comparison with each other. The
+    others are outsiders: each meets every member, with outsiders dealt to slices
+    and members to parts of ``size`` rows, so no block grows with the band.
+    """
+    counts = rows.groupBy("band", "key", "component").agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("band", "key").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"),
+        (F.sum("n") - F.max("n")).alias("others"))
+    rows = rows.join(sizes, ["band", "key"]).join(nodes.select("node", "registers", "n_shingles"), "node")
+    parts, slices = (F.ceil(F.col(c) / F.lit(float(size))) for c in ("all", "others"))
+    part, slice_ = F.pmod(F.xxhash64("node"), parts), F.pmod(F.xxhash64("node", F.lit(1)), slices)
+    fields = ["band", "key", "node", "component", "n_shingles", "registers"]
+    members = rows.select(*fields, F.lit(False).alias("outside"), part.alias("part"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice"))
+    outsiders = rows.where("component <> main").select(
+        *fields, F.lit(True).alias("outside"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"),
+        slice_.alias("slice"))
+    blocks = staged(members.union(outsiders), "blocks")
+    tasks = 1 + blocks.count() // (4 * size)
+    return blocks.groupBy(F.pmod(F.xxhash64("band", "key", "part", "slice"), F.lit(tasks))).applyInPandas(
+        _across(percent / 100 - 0.2, percent), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -141,42 +195,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     marked = staged(signatures(docs, width), "signatures")
     sets = marked.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node"))
     nodes = staged(
-        sets.join(marked.select(F.col("doc_id").alias("node"), "digest", "registers"), ["digest", "node"])
-        .dropDuplicates(["digest"]), "nodes")
+        sets.join(marked.withColumnRenamed("doc_id", "node"), ["digest", "node"]).dropDuplicates(["digest"]), "nodes")
     rows = nodes.select("node", "registers").mapInPandas(_bands, "band int, key long, node long")
     shared = rows.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     rows = staged(rows.join(shared, ["band", "key"]), "bands")
-    # Documents whose bands are popular lie in the middle of their group: they lead first.
-    rows = staged(rows.join(rows.groupBy("node").agg(F.sum("n").alias("rank")), "node").drop("n"), "bands")
-    links, groups, leaders = None, None, 1
-    while not rows.isEmpty():
-        slot = F.pmod(F.xxhash64("node"), F.lit(leaders)).alias("slot")
-        lead = rows.groupBy("band", "key", slot).agg(F.max_by("node", F.struct("rank", "node")).alias("leader"))
-        lead = staged(lead.select("band", "key", "leader"), "leaders")
-        pairs = rows.join(lead, ["band", "key"]).where("leader <> node")
-        if groups is not None:
-            of = groups.select(F.col("node").alias("leader"), F.col("component").alias("leads"))
-            pairs = pairs.join(of, "leader", "left").where(
-                F.coalesce("leads", "leader") != F.coalesce("component", "node"))
-        pairs = staged(pairs.select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"))
-                       .distinct(), "pairs")
-        found = staged(_confirmed(pairs, nodes, docs, width, percent), "found")
-        links = found if links is None else links.union(found)
-        groups = components(links)
-        # A leader has met all members of its band. What remains matters where members lie in several groups.
-        rest = rows.drop("component").join(
-            lead.withColumnRenamed("leader", "node"), ["band", "key", "node"], "left_anti").join(groups, "node", "left")
-        rest = staged(rest, "rest")
-        apart = rest.groupBy("band", "key").agg(
-            F.min(F.coalesce("component", "node")).alias("low"), F.max(F.coalesce("component", "node")).alias("high"),
-        ).where("low <> high")
-        rows = staged(rest.join(apart.select("band", "key"), ["band", "key"]), "bands")
-        leaders = 8
-    grouped = nodes.select("digest", "node")
-    if groups is not None:
-        grouped = grouped.join(groups, "node", "left").withColumn("node", F.coalesce("component", "node"))
-    component = F.coalesce("node", "doc_id")
-    return marked.drop("registers").join(grouped.select("digest", "node"), "digest", "left").select(
+    # The document whose bands are most popular lies in the middle of its group: it leads.
+    rank = rows.groupBy("node").agg(F.sum("n").alias("rank"))
+    lead = rows.join(rank, "node").groupBy("band", "key").agg(F.max_by("node", F.struct("rank", "node")).alias("leader"))
+    pairs = rows.join(lead, ["band", "key"]).where("leader <> node").select(
+        F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
+    links = _confirmed(pairs, nodes, docs, width, percent)
+    groups = components(links)
+    more = _confirmed(_pairs_across_groups(_apart(rows, groups), nodes, percent), nodes, docs, width, percent)
+    # Links between groups join them as a whole, so the groups themselves stand for the links that made them.
+    groups = components(more.union(groups.toDF("a", "b")))
+    grouped = nodes.select("digest", "node").join(groups, "node", "left")
+    component = F.coalesce("component", "node", "doc_id")
+    return marked.drop("registers").join(grouped, "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 

@@ -19,11 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficflow.llm.common import staged, table
+from trafficflow.llm.common import discard, staged, table
 
 LENGTH = 200
 #: How many starts share the choice of an anchor, and the bytes after it that every string of it has.
-REACH = 150
+REACH = 110
 CORE = LENGTH - REACH + 1
 _random = np.random.default_rng(11)
 _LETTER = _random.integers(1, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -112,18 +112,32 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fingerprints of all strings of the anchors listed with each text."""
+    """Fingerprints of all strings of the anchors listed with each text.
+
+    Document and start are only given for strings whose fate is open.
+    """
+    def joined(parts: list[tuple]) -> pd.DataFrame:
+        prints, docs, starts, single = map(np.concatenate, zip(*parts))
+        return pd.DataFrame({
+            "print": prints, "doc": pd.arrays.IntegerArray(docs, ~single),
+            "start": pd.arrays.IntegerArray(starts.astype(np.int32), ~single),
+        })
+
     for batch in batches:
+        parts, size = [], 0
         for doc, text, edges in zip(batch["doc"], batch["text"], batch["edges"]):
             prints = Fingerprints(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), 1)
             low, high = (np.array([e[k] for e in edges], np.int64) for k in ("low", "high"))
             count = high - low + 1
             start = np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
-            yield pd.DataFrame({
-                "core": np.repeat(np.array([e["core"] for e in edges], np.int64), count),
-                "print": prints.of(start, start + LENGTH), "doc": doc, "start": start.astype(np.int32),
-                "single": np.repeat(np.array([e["single"] for e in edges], bool), count),
-            })
+            single = np.repeat(np.array([e["single"] for e in edges], bool), count)
+            parts.append((prints.of(start, start + LENGTH), np.full(len(start), doc, np.int64), start, single))
+            size += len(start)
+            if size > 500_000:
+                yield joined(parts)
+                parts, size = [], 0
+        if parts:
+            yield joined(parts)
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,8 +145,10 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for text, ranges in zip(batch["text"], batch["ranges"]):
             raw = (text or "").encode("utf-8", "replace")
-            spans = []
-            for low, high in sorted((r["low"], r["high"] + LENGTH) for r in (ranges if ranges is not None else ())):
+            ranges = ranges if ranges is not None else ()
+            unsure, spans = {r["low"] for r in ranges if r["unsure"]}, []
+            for low, high in sorted((r["low"], r["high"] + LENGTH) for r in ranges
+                                    if r["sure"] or not (r["unsure"] or r["low"] in unsure)):
                 if spans and low <= spans[-1][1]:
                     spans[-1][1] = max(high, spans[-1][1])
                 else:
@@ -148,30 +164,33 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
-    """Where strings of LENGTH bytes start that also start elsewhere: ``doc, low, high`` (both inclusive).
+    """Where strings of LENGTH bytes start that also start elsewhere: ``doc, low, high, sure, unsure``.
 
-    ``docs`` has a key ``doc`` and ``text``.
+    ``docs`` has a key ``doc`` and ``text``. A range (both ends inclusive) counts if
+    it is ``sure``, or if its document has no ``unsure`` range with the same ``low``:
+    the latter withdraws an anchor of which only some strings repeat.
     """
     found = staged(docs.mapInPandas(_find_anchors, "core long, context long, doc long, low int, high int"), "anchors")
     again = found.groupBy("core").agg(
         F.count("*").alias("n"), F.min("context").alias("a"), F.max("context").alias("b")).where("n > 1")
-    found = staged(found.join(again.select("core", (F.col("a") == F.col("b")).alias("same")), "core"), "anchors")
-    # Anchors with the same core but different surroundings: which surroundings occur once only?
-    kinds = found.where("NOT same").groupBy("core", "context").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "low")).alias("one"))
+    known = staged(found.join(again.select("core", (F.col("a") == F.col("b")).alias("same")), "core"), "repeated")
+    discard(found)
+    # Anchors with the same core but different surroundings: some of these may occur only once.
+    kinds = staged(known.where("NOT same").groupBy("core", "context").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc", "low", "high")).alias("one")), "kinds")
     edges = kinds.groupBy("core").agg(F.min("n").alias("least")).where("least = 1").select("core")
-    kinds = staged(kinds.join(edges, "core", "left_semi"), "kinds")
-    single = kinds.where("n = 1").select("core", "context").withColumn("single", F.lit(True))
-    marked = staged(found.join(single, ["core", "context"], "left"), "marked")
-    first = kinds.select("core", "context", "one.doc", "one.low")
-    listed = marked.join(first, ["core", "context", "doc", "low"], "left_semi").groupBy("doc").agg(F.collect_list(
-        F.struct("core", "low", "high", F.coalesce("single", F.lit(False)).alias("single"))).alias("edges"))
-    strings = staged(docs.join(listed, "doc").select("doc", "text", "edges").mapInPandas(
-        _strings, "core long, print long, doc long, start int, single boolean"), "strings")
-    twice = strings.groupBy("core", "print").agg(F.count("*").alias("n")).where("n > 1").select("core", "print")
-    at_edges = strings.where("single").join(twice, ["core", "print"], "left_semi")
-    return marked.where("single IS NULL").select("doc", "low", "high").union(
-        at_edges.select("doc", F.col("start").alias("low"), F.col("start").alias("high")))
+    listed = staged(kinds.join(edges, "core", "left_semi").select("one.*", (F.col("n") == 1).alias("single")), "edges")
+    discard(kinds)
+    by_text = listed.groupBy("doc").agg(F.collect_list(F.struct("low", "high", "single")).alias("edges"))
+    strings = staged(docs.join(by_text, "doc").select("doc", "text", "edges").mapInPandas(
+        _strings, "print long, doc long, start int"), "strings")
+    twice = strings.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print")
+    at_edges = staged(strings.where("doc IS NOT NULL").join(twice, "print", "left_semi").select("doc", "start"), "starts")
+    discard(strings)
+    yes, no = F.lit(True), F.lit(False)
+    return known.select("doc", "low", "high", no.alias("sure"), no.alias("unsure")).union(
+        listed.where("single").select("doc", "low", "high", no, yes)).union(
+        at_edges.select("doc", "start", "start", yes, no))
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
@@ -184,7 +203,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
     ranges = repeated_starts(keyed.select("doc", "text")).groupBy(F.col("doc").alias("of")).agg(
-        F.collect_list(F.struct("low", "high")).alias("ranges"))
+        F.collect_list(F.struct("low", "high", "sure", "unsure")).alias("ranges"))
     rows = keyed.join(ranges, F.col("doc") == F.col("of"), "left").select("doc_id", "text", "ranges")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.mapInPandas(
