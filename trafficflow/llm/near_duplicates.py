@@ -7,8 +7,8 @@ Four registers make a band. Documents that agree in a band are candidates: they
 are compared with the band's leader, first by registers, with the chance of
 accidental matches taken off, and then on their full sets. Where that leaves the
 members of a band in several groups, those outside its largest group are compared
-with the others by registers, in blocks of bounded size. No step puts out all
-pairs of a band.
+with all that meet that group in a band, in blocks of bounded size. No step puts
+out all pairs of a band.
 """
 
 from __future__ import annotations
@@ -95,34 +95,44 @@ def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             })
 
 
-def _likely(least: float):
+def _plausible(same: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of sizes ``n`` and ``m`` can be similar enough, given the share of equal registers.
+
+    Accidental matches are taken off. The margin is four and a half standard
+    deviations of the estimate, which small sets make wider.
+    """
+    estimate = (same - ACCIDENT) / (1 - ACCIDENT)
+    low, high = np.minimum(n, m), np.maximum(n, m)
+    return (100 * low >= percent * high) & (estimate >= percent / 100 - 1.8 / np.sqrt(np.minimum(BUCKETS, low)))
+
+
+def _likely(percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 x, y = (np.frombuffer(b"".join(batch[c]), np.uint16).reshape(len(batch), -1) for c in ("ra", "rb"))
-                estimate = ((x == y).mean(axis=1) - ACCIDENT) / (1 - ACCIDENT)
-                yield batch.loc[estimate >= least, ["a", "b"]]
+                yield batch.loc[_plausible((x == y).mean(axis=1), batch["na"], batch["nb"], percent), ["a", "b"]]
     return run
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough.
-
-    The estimate from 128 registers has a standard deviation of at most 4.5
-    percent, so a margin of a fifth loses no pair that counts.
-    """
-    known = nodes.select("node", "registers")
-    both = pairs.join(known.toDF("a", "ra"), "a").join(known.toDF("b", "rb"), "b")
-    likely = staged(both.mapInPandas(_likely(percent / 100 - 0.2), "a long, b long"), "pairs")
-    wanted = likely.select(F.col("a").alias("_node")).union(likely.select("b")).distinct()
-
+def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """``node`` and ``set`` of the documents in ``nodes``."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"node": batch["doc_id"], "set": [
                 shingle_set(t, width).view(np.int64) for t in batch["text"]]})
 
-    full = staged(docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_node"), "left_semi")
-                  .mapInPandas(sets, "node long, set array<long>"), "sets")
+    wanted = nodes.select(F.col("node").alias("_node")).distinct()
+    return staged(docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_node"), "left_semi")
+                  .mapInPandas(sets, "node long, set array<long>").dropDuplicates(["node"]), "sets")
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough, after a look at their registers."""
+    known = nodes.select("node", "registers", "n_shingles")
+    both = pairs.join(known.toDF("a", "ra", "na"), "a").join(known.toDF("b", "rb", "nb"), "b")
+    likely = staged(both.mapInPandas(_likely(percent), "a long, b long"), "pairs")
+    full = _full_sets(docs, likely.select(F.col("a").alias("node")).union(likely.select("b")), width)
     common = F.size(F.array_intersect("sa", "sb"))
     found = staged(likely.join(full.toDF("a", "sa"), "a").join(full.toDF("b", "sb"), "b").where(
         100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b"), "found")
@@ -139,47 +149,62 @@ def _apart(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(several.select("band", "key"), ["band", "key"], "left_semi")
 
 
-def _across(least: float, percent: int):
-    """Pairs of an outsider and another member of its block, of different groups, that registers find similar."""
+def _across(percent: int):
+    """Links between outsiders and other members of their block, one for each outsider and group it joins."""
     def run(block: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, unit in block.groupby(["band", "key", "part", "slice"]):
-            node, group, n = (unit[c].to_numpy() for c in ("node", "component", "n_shingles"))
+        for _, unit in block.groupby(["main", "part", "slice"]):
+            node, group, n, outside = (unit[c].to_numpy() for c in ("node", "component", "n_shingles", "outside"))
+            sets = unit["set"].to_numpy()
             marks = np.frombuffer(b"".join(unit["registers"]), np.uint16).reshape(len(unit), -1)
-            member = np.flatnonzero(~unit["outside"].to_numpy())
-            for i in np.flatnonzero(unit["outside"].to_numpy()):
-                low, high = np.minimum(n[i], n[member]), np.maximum(n[i], n[member])
-                near = member[(group[member] != group[i]) & (100 * low >= percent * high)]
-                near = near[((marks[near] == marks[i]).mean(axis=1) - ACCIDENT) / (1 - ACCIDENT) >= least]
-                found.append(np.column_stack([np.minimum(node[i], node[near]), np.maximum(node[i], node[near])]))
+            member = np.flatnonzero(~outside)
+            for i in np.flatnonzero(outside) if len(member) else ():
+                near = member[(group[member] != group[i]) & _plausible(
+                    (marks[member] == marks[i]).mean(axis=1), n[member], n[i], percent)]
+                if len(near):
+                    joined = np.concatenate(sets[near])
+                    at = np.minimum(np.searchsorted(sets[i], joined), len(sets[i]) - 1)
+                    ends = np.cumsum(n[near])
+                    common = np.add.reduceat((sets[i][at] == joined).astype(np.int64), ends - n[near])
+                    near = near[100 * common >= percent * (n[near] + n[i] - common)]
+                    near = near[np.unique(group[near], return_index=True)[1]]
+                    found.append(np.column_stack([np.full(len(near), node[i]), node[near]]))
         return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
     return run
 
 
-def _pairs_across_groups(rows: DataFrame, nodes: DataFrame, percent: int, size: int = 2000) -> DataFrame:
-    """Likely pairs between the groups of a band.
+def _links_across_groups(rows: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int,
+                         size: int = 1000) -> DataFrame:
+    """Links between the groups that meet in bands.
 
-    Members of a band's largest group need no comparison with each other. The
-    others are outsiders: each meets every member, with outsiders dealt to slices
-    and members to parts of ``size`` rows, so no block grows with the band.
+    The largest group of a band and all that share a band with it form a
+    neighbourhood. Members of the group need no comparison with each other. The
+    others are outsiders: each meets every member of the neighbourhood, with
+    outsiders dealt to slices and members to parts of about ``size`` rows, so no
+    block grows with the neighbourhood. Documents are compared once however many
+    bands they share.
     """
     counts = rows.groupBy("band", "key", "component").agg(F.count("*").alias("n"))
-    sizes = counts.groupBy("band", "key").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"),
-        (F.sum("n") - F.max("n")).alias("others"))
-    rows = rows.join(sizes, ["band", "key"]).join(nodes.select("node", "registers", "n_shingles"), "node")
-    parts, slices = (F.ceil(F.col(c) / F.lit(float(size))) for c in ("all", "others"))
+    main = counts.groupBy("band", "key").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    near = staged(rows.join(main, ["band", "key"]).select("main", "node", "component").distinct(), "near")
+    sizes = near.groupBy("main").agg(
+        F.count("*").alias("all"), F.count(F.when(F.col("component") != F.col("main"), 1)).alias("others"))
+    full = _full_sets(docs, near, width)
+    near = near.join(sizes, "main").join(nodes.select("node", "registers", "n_shingles"), "node").join(full, "node")
+    parts, slices = (F.greatest(F.lit(1), F.ceil(F.col(c) / F.lit(float(size)))) for c in ("all", "others"))
     part, slice_ = F.pmod(F.xxhash64("node"), parts), F.pmod(F.xxhash64("node", F.lit(1)), slices)
-    fields = ["band", "key", "node", "component", "n_shingles", "registers"]
-    members = rows.select(*fields, F.lit(False).alias("outside"), part.alias("part"),
-                          F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice"))
-    outsiders = rows.where("component <> main").select(
-        *fields, F.lit(True).alias("outside"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"),
+    fields = ["main", "node", "component", "n_shingles", "registers", "set"]
+    first = F.lit(0).cast("long")
+    members = near.select(*fields, F.lit(False).alias("outside"), part.alias("part"),
+                          F.explode(F.sequence(first, slices - 1)).alias("slice"))
+    outsiders = near.where("component <> main").select(
+        *fields, F.lit(True).alias("outside"), F.explode(F.sequence(first, parts - 1)).alias("part"),
         slice_.alias("slice"))
-    blocks = staged(members.union(outsiders), "blocks")
-    tasks = 1 + blocks.count() // (4 * size)
-    return blocks.groupBy(F.pmod(F.xxhash64("band", "key", "part", "slice"), F.lit(tasks))).applyInPandas(
-        _across(percent / 100 - 0.2, percent), "a long, b long").distinct()
+    tasks = 1 + near.count() // size
+    found = staged(members.union(outsiders).groupBy(F.pmod(F.xxhash64("main", "part", "slice"), F.lit(tasks)))
+                   .applyInPandas(_across(percent), "a long, b long"), "found")
+    discard(full)
+    return found
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -206,7 +231,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
     links = _confirmed(pairs, nodes, docs, width, percent)
     groups = components(links)
-    more = _confirmed(_pairs_across_groups(_apart(rows, groups), nodes, percent), nodes, docs, width, percent)
+    more = _links_across_groups(_apart(rows, groups), nodes, docs, width, percent)
     # Links between groups join them as a whole, so the groups themselves stand for the links that made them.
     groups = components(more.union(groups.toDF("a", "b")))
     grouped = nodes.select("digest", "node").join(groups, "node", "left")
