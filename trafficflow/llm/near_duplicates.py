@@ -116,13 +116,16 @@ def _likely(percent: int):
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """``node`` and ``set`` of the documents in ``nodes``."""
+    """``node`` and ``set`` of the documents in ``nodes``.
+
+    The ids grow with the table, so they are merged with it rather than broadcast.
+    """
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"node": batch["doc_id"], "set": [
                 shingle_set(t, width).view(np.int64) for t in batch["text"]]})
 
-    wanted = nodes.select(F.col("node").alias("_node")).distinct()
+    wanted = nodes.select(F.col("node").alias("_node")).distinct().hint("merge")
     return staged(docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_node"), "left_semi")
                   .mapInPandas(sets, "node long, set array<long>").dropDuplicates(["node"]), "sets")
 
