@@ -22,41 +22,51 @@ RULES = ("symbols", "duplicate_lines", "repeated_words", "shouting")
 CUTOFFS = tuple(x / 50 for x in range(50, 0, -1))
 
 
+def _once(value: Column, use) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _with_neighbours(hashes: Column, step: int) -> Column:
+    """Each hash joined with the one ``step`` places on."""
+    return _once(hashes, lambda h: F.zip_with(h, F.slice(h, step + 1, F.size(h)), lambda a, b: F.xxhash64(a, b)))
+
+
 def _repeated_words(hashes: Column, width: int) -> Column:
     """Number of words in windows, given by their hashes in order, that occur twice or more.
 
     Sorting the hashes with their positions brings equal windows together. Each
     window then covers the words up to the next such window, ``width`` at most.
     """
-    pairs = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    same = F.zip_with(pairs, F.slice(pairs, 2, F.size(pairs)), lambda a, b: F.coalesce(a["h"] == b["h"], F.lit(False)))
-    marked = F.zip_with(
-        F.zip_with(pairs, same, lambda p, s: F.struct(p["i"].alias("i"), s.alias("s"))),
-        F.concat(F.array(F.lit(False)), same),
-        lambda p, before: F.when(p["s"] | before, p["i"]),
-    )
-    starts = F.array_sort(F.filter(marked, lambda i: i.isNotNull()))
-    steps = F.zip_with(starts, F.slice(starts, 2, F.size(starts)),
-                       lambda a, b: F.least(F.lit(width), F.coalesce(b - a, F.lit(width))))
+    def after(x: Column) -> Column:
+        return F.slice(x, 2, F.size(x))
+
+    def starts(pairs: Column) -> Column:
+        same = F.zip_with(pairs, after(pairs), lambda a, b: F.coalesce(a["h"] == b["h"], F.lit(False)))
+        return _once(same, lambda s: F.sort_array(F.filter(F.zip_with(
+            pairs, F.zip_with(s, F.concat(F.array(F.lit(False)), s), lambda next_, before: next_ | before),
+            lambda p, again: F.when(again, p["i"])), lambda i: i.isNotNull())))
+
+    pairs = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    steps = _once(_once(pairs, starts), lambda at: F.zip_with(
+        at, after(at), lambda a, b: F.least(F.lit(width), F.coalesce(b - a, F.lit(width)))))
     return F.aggregate(steps, F.lit(0).cast("long"), lambda n, x: n + x)
 
 
 def measure(docs: DataFrame, width: int = 8) -> DataFrame:
     """Add a struct column ``_m`` with the counts of every row's whole ``text``.
 
+    ``width``, the words in a window, is a power of two.
     Null and empty texts have zero everywhere.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACE[1:]}"))
-    # Hashes of 2, 4, then 8 words: each step joins neighbouring hashes of the last.
-    hashes = F.transform("_words", lambda w: F.xxhash64(w))
-    n = width
-    step = 1
-    while step < n:
-        hashes = F.zip_with(hashes, F.slice(hashes, step + 1, F.size("_words")),
-                            lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-        hashes = F.filter(hashes, lambda h: h.isNotNull())
+    # Hashes of 2, 4, then 8 words: each step joins neighbouring hashes of the last. The ends lack neighbours.
+    hashes, step = F.transform("_words", lambda w: F.xxhash64(w)), 1
+    while step < width:
+        hashes = _with_neighbours(hashes, step)
         step *= 2
+    hashes = F.slice(hashes, 1, F.greatest(F.lit(0), F.size("_words") - width + 1))
     joined = F.array_join("_words", "")
     out = docs.withColumn("_words", words(F.col("text"))).withColumn("_windows", hashes)
     counts = {
@@ -119,18 +129,17 @@ def risk_controlled_cutoffs(good: DataFrame, risk: float = 0.04, error: float =
         F.count("*").alias("n")), "steps")
     counts = steps.groupBy("stratum", "rule").agg(
         F.sum("n").alias("n"), F.collect_list(F.struct("step", "n")).alias("steps"))
-    strata = steps.agg(F.countDistinct("stratum").alias("strata"))
+    strata = steps.select("stratum").distinct().count()
     rejected = F.transform(F.sequence(F.lit(0), F.lit(len(CUTOFFS) - 1)), lambda i: F.aggregate(
         "steps", F.lit(0).cast("long"), lambda k, s: k + F.when(s["step"] <= i, s["n"]).otherwise(0)))
-    level = F.lit(error / len(RULES)) / F.col("strata")
+    level = F.lit(error / len(RULES) / max(1, strata))
     share = F.lit(risk / len(RULES))
     proven = F.transform(rejected, lambda k: F.when(k < F.col("n") * share, _binomial_tail(
         k, F.col("n"), share) <= level).otherwise(False))
     first_failure = F.coalesce(F.nullif(F.array_position(proven, F.lit(False)), F.lit(0)), F.lit(len(CUTOFFS) + 1))
     cutoff = F.get(F.array(*[F.lit(c) for c in CUTOFFS]), (first_failure - 2).cast("int"))
     return (
-        counts.join(F.broadcast(strata))
-        .select("stratum", "rule", cutoff.alias("cutoff")).where("cutoff IS NOT NULL")
+        counts.select("stratum", "rule", cutoff.alias("cutoff")).where("cutoff IS NOT NULL")
         .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
     )
 
