@@ -21,11 +21,8 @@ from trafficflow.operators.traversals import link_traversals
 
 # Costs are compared in whole microseconds, so that paths whose exact costs
 # are equal but whose floating-point sums differ in the last bits count as
-# ties and are separated by their number of links. The comparison key packs
-# (cost in microseconds, links) into one BIGINT, which Spark aggregates with
-# a hash aggregate.
+# ties and are separated by their number of links.
 _COST_UNITS = 1_000_000
-_HOP_BITS = 12
 
 
 def link_costs(traj: DataFrame, links: DataFrame) -> DataFrame:
@@ -44,16 +41,16 @@ def link_costs(traj: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _key(cost, hops):
-    return F.round(cost * F.lit(_COST_UNITS)).cast("long") * F.lit(1 << _HOP_BITS) + hops.cast("long")
+    return F.struct(F.round(cost * F.lit(_COST_UNITS)).cast("long").alias("units"), hops.cast("int").alias("hops"))
 
 
 def _best(paths: DataFrame) -> DataFrame:
-    """The least (cost, links) per pair; ``key`` is the packed comparison key."""
+    """The least (cost, links) per pair; ``key`` is what paths are compared by."""
     return (
         paths.withColumn("key", _key(F.col("cost"), F.col("hops")))
         .groupBy("orig", "dest")
         .agg(F.min("key").alias("key"), F.min_by("cost", "key").alias("cost"))
-        .withColumn("hops", (F.col("key") % F.lit(1 << _HOP_BITS)).cast("int"))
+        .withColumn("hops", F.col("key.hops"))
     )
 
 
@@ -91,7 +88,7 @@ def _merge(state: DataFrame, candidates: DataFrame) -> DataFrame:
         )
         .select(
             "orig", "dest", "cost", "key",
-            (F.col("key") % F.lit(1 << _HOP_BITS)).cast("int").alias("hops"),
+            F.col("key.hops").alias("hops"),
             (F.col("_old").isNull() | (F.col("_cand") < F.col("_old"))).alias("changed"),
         )
     )

@@ -56,7 +56,7 @@ def od_matrix(traj: DataFrame, links: DataFrame) -> DataFrame:
     trips = platoon_trips(traj, links).where(F.col("depart").isNotNull())
     return trips.groupBy("orig", "dest", hour_of("depart").alias("hour")).agg(
         F.count(F.lit(1)).alias("platoons"),
-        F.sum("dn").cast("long").alias("vehicles"),
+        F.coalesce(F.sum("dn"), F.lit(0)).cast("long").alias("vehicles"),
     )
 
 
@@ -64,7 +64,7 @@ def od_travel_times(traj: DataFrame, links: DataFrame) -> DataFrame:
     """Travel-time statistics of completed trips per origin-destination pair."""
     return _completed(platoon_trips(traj, links)).groupBy("orig", "dest").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum("dn").cast("long").alias("vehicles"),
+        F.coalesce(F.sum("dn"), F.lit(0)).cast("long").alias("vehicles"),
         F.avg("travel_time").alias("mean_time"),
         F.min("travel_time").alias("min_time"),
         F.max("travel_time").alias("max_time"),
@@ -89,7 +89,7 @@ def trip_status_counts(traj: DataFrame, links: DataFrame) -> DataFrame:
     """Platoons and vehicles per trip status: ended, aborted or open."""
     return platoon_trips(traj, links).groupBy("status").agg(
         F.count(F.lit(1)).alias("platoons"),
-        F.sum("dn").cast("long").alias("vehicles"),
+        F.coalesce(F.sum("dn"), F.lit(0)).cast("long").alias("vehicles"),
     )
 
 
@@ -194,18 +194,18 @@ GROUP BY name
 
 OD_MATRIX_SQL = f"""
 SELECT orig, dest, CAST(FLOOR(depart / 3600.0) AS INT) AS hour, COUNT(*) AS platoons,
-       CAST(SUM(dn) AS BIGINT) AS vehicles
+       CAST(COALESCE(SUM(dn), 0) AS BIGINT) AS vehicles
 FROM ({PLATOON_TRIPS_SQL}) p WHERE depart IS NOT NULL GROUP BY 1, 2, 3
 """
 
 OD_TRAVEL_TIMES_SQL = f"""
-SELECT orig, dest, COUNT(*) AS trips, CAST(SUM(dn) AS BIGINT) AS vehicles, AVG(travel_time) AS mean_time,
+SELECT orig, dest, COUNT(*) AS trips, CAST(COALESCE(SUM(dn), 0) AS BIGINT) AS vehicles, AVG(travel_time) AS mean_time,
        MIN(travel_time) AS min_time, MAX(travel_time) AS max_time
 FROM ({PLATOON_TRIPS_SQL}) p WHERE status = 'ended' AND travel_time IS NOT NULL GROUP BY 1, 2
 """
 
 TRIP_STATUS_COUNTS_SQL = f"""
-SELECT status, COUNT(*) AS platoons, CAST(SUM(dn) AS BIGINT) AS vehicles
+SELECT status, COUNT(*) AS platoons, CAST(COALESCE(SUM(dn), 0) AS BIGINT) AS vehicles
 FROM ({PLATOON_TRIPS_SQL}) p GROUP BY status
 """
 
@@ -227,7 +227,7 @@ FROM p WHERE first_wait IS NOT NULL AND depart IS NOT NULL GROUP BY 1, 2
 """
 
 TRIP_SUMMARY_SQL = """
-SELECT COUNT(*) AS platoons, CAST(SUM(dn) AS BIGINT) AS vehicles, SUM(dn * dur) AS total_time,
+SELECT COUNT(*) AS platoons, CAST(COALESCE(SUM(dn), 0) AS BIGINT) AS vehicles, SUM(dn * dur) AS total_time,
        SUM(dn * dur) / SUM(dn) AS avg_time, SUM(sv) / SUM(nv) AS avg_speed
 FROM (SELECT MAX(dn) AS dn, MAX(t) - MIN(t) AS dur,
              SUM(v) FILTER (WHERE v >= 0 AND NOT isnan(v)) AS sv,
@@ -242,7 +242,7 @@ WITH d AS (
   FROM (SELECT DISTINCT * FROM demands) u WHERE demand IS NOT NULL GROUP BY 1, 2, 3),
 p AS (
   SELECT orig AS start, dest, CAST(FLOOR(t0 / 60.0) * 60.0 AS DOUBLE) AS slot_start,
-         COUNT(*) AS platoons, CAST(SUM(dn) AS BIGINT) AS vehicles
+         COUNT(*) AS platoons, CAST(COALESCE(SUM(dn), 0) AS BIGINT) AS vehicles
   FROM (SELECT name, MIN(orig) AS orig, MIN(dest) AS dest, MAX(dn) AS dn, MIN(t) AS t0
         FROM trajectories GROUP BY name) q GROUP BY 1, 2, 3)
 SELECT COALESCE(d.start, p.start) AS start, COALESCE(d.dest, p.dest) AS dest,

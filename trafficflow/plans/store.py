@@ -113,15 +113,19 @@ class LinkStatsStore:
         return True
 
 
+#: Stands for the hour of rows without a time; no time has this hour.
+NO_HOUR = -(1 << 62)
+
+
 def merge_by_hour(spark: SparkSession, traj: DataFrame, path: str) -> DataFrame:
     """Merge the log hour by hour into a statistics store at ``path`` and return the result.
 
     Each simulation hour is one increment, as an hourly load would deliver
-    it; rows without an hour form increment -1. The first hour is merged a
+    it; rows without an hour form an increment of their own. The first hour is merged a
     second time to show that a repeated increment changes nothing.
     """
     store = LinkStatsStore(spark, path)
-    hours = traj.select(F.coalesce(hour_of("t"), F.lit(-1)).alias("_inc")).distinct()
+    hours = traj.select(F.coalesce(hour_of("t").cast("long"), F.lit(NO_HOUR)).alias("_inc")).distinct()
     increments = sorted(r["_inc"] for r in hours.collect())
     for inc in increments + increments[:1]:
         store.merge(inc, moving_link_stats(hour_slice(traj, inc)))
@@ -130,9 +134,9 @@ def merge_by_hour(spark: SparkSession, traj: DataFrame, path: str) -> DataFrame:
 
 def hour_slice(traj: DataFrame, hour: int) -> DataFrame:
     """Rows of one simulation hour, as a range on t that the Parquet scan can skip by;
-    hour -1 selects the rows whose t is null or NaN."""
+    ``NO_HOUR`` selects the rows whose t is null or NaN."""
     t = F.col("t")
-    if hour < 0:
+    if hour == NO_HOUR:
         return traj.where(t.isNull() | F.isnan(t))
     return traj.where((t >= F.lit(hour * 3600.0)) & (t < F.lit((hour + 1) * 3600.0)))
 

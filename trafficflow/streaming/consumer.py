@@ -13,6 +13,8 @@ folder, so a restarted consumer resumes its offsets and aggregation state.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,23 +67,29 @@ def start_changelog(stats: DataFrame, table: BatchTable, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-class ConsoleRecorder:
-    """Batch writer that prints each batch untruncated and keeps what it printed."""
+class ConsolePrinter:
+    """Batch writer that prints every row of a batch in full and can keep what it printed.
+
+    Rows come to the driver one partition at a time, so a large batch is
+    printed whole without being held there.
+    """
 
-    def __init__(self, table: BatchTable, max_rows: int):
+    def __init__(self, table: BatchTable | None = None):
         self.table = table
-        self.max_rows = max_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        print(f"-------------------------------------------\nBatch: {batch_id}\n"
-              "-------------------------------------------")
-        batch.show(self.max_rows, truncate=False)
-        self.table.write(batch, batch_id)
+        batch = batch.persist()
+        line = "-" * 43
+        print(f"{line}\nBatch: {batch_id}\n{line}\n|{'|'.join(batch.columns)}|")
+        for row in batch.toLocalIterator():
+            print(f"|{'|'.join(str(value) for value in row)}|")
+        if self.table is not None:
+            self.table.write(batch, batch_id)
+        batch.unpersist()
 
 
 def start_console(spark: SparkSession, stats: DataFrame, trigger: dict | None = None,
-                  max_rows: int = 1 << 30, record_to: str | None = None,
-                  name: str | None = None) -> StreamingQuery:
+                  record_to: str | None = None, name: str | None = None) -> StreamingQuery:
     """Print the changed groups of every micro-batch with cell values in full.
 
     The query keeps no checkpoint to resume from: each start uses a new,
@@ -89,17 +97,9 @@ def start_console(spark: SparkSession, stats: DataFrame, trigger: dict | None =
     with empty state. ``record_to`` also stores each printed batch there
     for later inspection.
     """
-    checkpoint = run_dir(spark, "console-checkpoint")
-    if record_to:
-        writer = stats.writeStream.outputMode("update").foreachBatch(
-            ConsoleRecorder(BatchTable(record_to, STATS_KEYS), max_rows)
-        )
-    else:
-        writer = (
-            stats.writeStream.outputMode("update").format("console")
-            .option("truncate", "false").option("numRows", str(max_rows))
-        )
-    writer = writer.option("checkpointLocation", checkpoint)
+    printer = ConsolePrinter(BatchTable(record_to, STATS_KEYS) if record_to else None)
+    writer = stats.writeStream.outputMode("update").foreachBatch(printer).option(
+        "checkpointLocation", run_dir(spark, "console-checkpoint"))
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, trigger).start()
@@ -113,19 +113,19 @@ def read_stats_latest(spark: SparkSession, path: str) -> DataFrame:
 
 def await_queries(spark: SparkSession, queries: list[StreamingQuery], timeout: float | None = None,
                   any_end: bool = False) -> None:
-    """Wait for the queries to end and raise the first failure.
+    """Wait for the queries to end and raise the first failure as soon as it happens.
 
     With ``any_end`` the wait returns as soon as one query ends, as a
-    long-running consumer does, and the others are stopped.
+    long-running consumer does. Queries still running then are stopped.
     """
+    end = None if timeout is None else time.monotonic() + timeout
     try:
-        if any_end:
-            spark.streams.awaitAnyTermination(timeout)
-        else:
-            for q in queries:
-                finished = q.awaitTermination(timeout) if timeout else q.awaitTermination()
-                if finished is False:
-                    raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout} s")
+        while active := [q for q in queries if q.isActive]:
+            if any(q.exception() is not None for q in queries) or any_end and len(active) < len(queries):
+                break
+            if end is not None and time.monotonic() > end:
+                raise TimeoutError(f"streaming query {active[0].name or active[0].id} did not finish in {timeout} s")
+            time.sleep(0.1)
     finally:
         failures = [q.exception() for q in queries if q.exception() is not None]
         for q in queries:
@@ -139,14 +139,15 @@ def await_queries(spark: SparkSession, queries: list[StreamingQuery], timeout: f
 def start_consumer(spark: SparkSession, messages: DataFrame, archive_path: str, changelog_path: str,
                    checkpoint_root: str, trigger: dict | None = None, console: bool = True,
                    console_record_to: str | None = None, archive_fmt: str = "parquet",
-                   changelog_fmt: str = "parquet", options: dict | None = None) -> list[StreamingQuery]:
+                   changelog_fmt: str = "parquet", archive_options: dict | None = None,
+                   changelog_options: dict | None = None) -> list[StreamingQuery]:
     """Start the archive, changelog and console queries over one stream definition."""
     records = decode_stream(messages)
     stats = link_stats(records.select("t", "link", "v"))
     queries = [
         start_raw_archive(records, archive_path, f"{checkpoint_root}/raw", fmt=archive_fmt,
-                          trigger=trigger, options=options),
-        start_changelog(stats, BatchTable(changelog_path, STATS_KEYS, changelog_fmt, options),
+                          trigger=trigger, options=archive_options),
+        start_changelog(stats, BatchTable(changelog_path, STATS_KEYS, changelog_fmt, changelog_options),
                         f"{checkpoint_root}/stats", trigger=trigger),
     ]
     if console:

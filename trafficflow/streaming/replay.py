@@ -73,7 +73,7 @@ def to_messages(rows: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
 def _write(messages: DataFrame, topic_path: str | None, kafka_options: dict | None) -> None:
     if kafka_options:
         (
-            messages.select("key", "value", "partition")
+            messages.select("key", "value")
             .write.format("kafka").options(**kafka_options).save()
         )
     else:
@@ -96,16 +96,16 @@ def publish_bulk(spark: SparkSession, traj: DataFrame, topic_path: str | None =
     return spark.createDataFrame([audit])
 
 
-def stage_steps(traj: DataFrame, staging_path: str) -> int:
+def stage_steps(traj: DataFrame, staging_path: str, topic: str = DEFAULT_TOPIC) -> int:
     """Store the moving rows' messages partitioned by step; returns the number of steps.
 
     Messages are encoded here, in one distributed job, so that a release
-    only copies its step's stored messages. Range partitioning on
+    only moves its step's folder. The path must be new. Range partitioning on
     (step, name, x) keeps most steps within one task, so one file, while a
     step holding a large share of the rows is split over several tasks.
     """
     encoded = encode_steps(with_steps(traj).repartitionByRange("step", "name", "x"))
-    encoded.write.mode("overwrite").partitionBy("step").parquet(staging_path)
+    with_envelope(encoded, topic).write.partitionBy("step").parquet(staging_path)
     last = traj.sparkSession.read.parquet(staging_path).agg(F.max("step")).first()[0]
     return 0 if last is None else int(last) + 1
 
@@ -124,12 +124,31 @@ def released_steps(spark: SparkSession, topic_path: str | None, ledger_path: str
     return 0 if top is None else int(top) + 1
 
 
+def release_step(spark: SparkSession, staging_path: str, topic_path: str, step: int) -> None:
+    """Move one staged step into a folder topic, so that it appears there all at once.
+
+    File streams read in order of modification time, which is therefore set to
+    the time of the release. On an object store the move is a copy, and readers
+    may see part of a step.
+    """
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path
+    source, target = path(f"{staging_path}/step={step}"), path(f"{topic_path}/step={step}")
+    files = source.getFileSystem(context._jsc.hadoopConfiguration())
+    now = int(time.time() * 1000)
+    for status in files.listStatus(source):
+        files.setTimes(status.getPath(), now, -1)
+    files.mkdirs(target.getParent())
+    if not files.rename(source, target):
+        raise OSError(f"step {step} could not be released into {topic_path}")
+
+
 def paced_replay(spark: SparkSession, traj: DataFrame, staging_path: str,
                  topic_path: str | None = None, kafka_options: dict | None = None,
                  ledger_path: str | None = None, pause: float = 1.0,
                  first_step: int | None = None, last_step: int | None = None,
                  topic: str = DEFAULT_TOPIC, restage: bool = True) -> int:
-    """Release the moving rows one step per write, in ascending order, ``pause`` seconds apart.
+    """Release the moving rows step by step, in ascending order, ``pause`` seconds apart.
 
     A restart (``restage=False`` keeps the stored steps) continues at the
     first step not fully released. A failed write fails the job. Returns the
@@ -140,16 +159,18 @@ def paced_replay(spark: SparkSession, traj: DataFrame, staging_path: str,
     audit = filter_audit(traj).first()
     print(f"moving filter: {audit['rows_before']} -> {audit['rows_after']} rows")
     if restage:
-        steps = stage_steps(traj, staging_path)
+        steps = stage_steps(traj, staging_path, topic)
     else:
         steps = released_steps(spark, staging_path, None)
     start = max(released_steps(spark, topic_path, ledger_path), first_step or 0)
     stop = steps if last_step is None else min(steps, last_step + 1)
-    staged = spark.read.parquet(staging_path)
+    staged = spark.read.parquet(staging_path) if kafka_options and start < stop else None
     done = 0
     for step in range(start, stop):
-        rows = staged.where(F.col("step") == step).select("value", "step")
-        _write(with_envelope(rows, topic), topic_path, kafka_options)
+        if kafka_options:
+            _write(staged.where(F.col("step") == step), None, kafka_options)
+        else:
+            release_step(spark, staging_path, topic_path, step)
         if ledger_path:
             spark.createDataFrame([(step,)], "step bigint").write.mode("append").parquet(ledger_path)
         done += 1

@@ -19,7 +19,6 @@ from trafficflow.streaming import stateful as S
 from trafficflow.streaming.changelog import BatchTable, latest_batch_rows, latest_by_key
 
 ALL_AVAILABLE = {"availableNow": True}
-WAIT_SECONDS = 3600.0
 
 
 def _stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -28,7 +27,7 @@ def _stream(spark: SparkSession, folder: str, max_files: int | None = None) -> D
 
 
 def _run(spark: SparkSession, queries) -> None:
-    C.await_queries(spark, list(queries), timeout=WAIT_SECONDS)
+    C.await_queries(spark, list(queries))
 
 
 def _changelog_job(spark, stats: DataFrame, name: str, keys, schema: str):
