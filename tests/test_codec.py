@@ -29,6 +29,21 @@ CASES = [
     ("{}", (None,) * 9, "missing_fields"),
     ('[{"name":"h","t":10}]', (None,) * 9, "not_object"),
     ('{"name":"i","t":10,"link":"E1', (None,) * 9, "not_object"),
+    ('{"t":1,"link":"a","v":2} junk', (None,) * 9, "not_object"),
+    ('{"t":1,"link":"a","v":2}{"t":1}', (None,) * 9, "not_object"),
+    ('{"t":1,"link":"a","v":2},{"t":1}', (None,) * 9, "not_object"),
+    ('{"t":1,"link":"a","v":2},"x":{}', (None,) * 9, "not_object"),
+    ("{'t':1,'link':'a','v':2}", (None,) * 9, "not_object"),
+    ("5", (None,) * 9, "not_object"),
+    ("null", (None,) * 9, "not_object"),
+    ("  ", (None,) * 9, "not_object"),
+    (' \n{ "name" : "=j" , "t" :1, "link": " a ", "v":\t2 }\n', ("=j", None, None, None, 1.0, " a ", None, None, 2.0), "ok"),
+    ('{"name":true,"orig":{"name":"k"},"dest":["W1"],"t":1,"link":"","v":2}', (None,) * 4 + (1.0, "", None, None, 2.0), "ok"),
+    ('{"name":1.50,"dn":"5","orig":-2e3,"t":"NaN","link":"a","x":true,"s":[1],"v":"Infinity"}',
+     ("1.50", None, "-2e3", None, None, "a", None, None, None), "missing_fields"),
+    (r'{"name":"say \"t\":\"1\" \\","other":{"v":"3"},"t":1,"link":"$1","v":2}',
+     ('say "t":"1" \\', None, None, None, 1.0, "$1", None, None, 2.0), "ok"),
+    ('{"dn":3000000000,"t":1,"link":"a","v":2}', (None,) * 4 + (1.0, "a", None, None, 2.0), "ok"),
 ]
 
 
@@ -38,7 +53,11 @@ def _norm(row):
 
 @pytest.fixture(scope="module")
 def case_messages(spark):
-    rows = [(None if v is None else bytearray(v.encode()),) for v, _, _ in CASES]
+    return _as_messages(spark, CASES)
+
+
+def _as_messages(spark, cases):
+    rows = [(None if v is None else bytearray(v.encode()),) for v, _, _ in cases]
     return spark.createDataFrame(rows, "value binary")
 
 
@@ -61,8 +80,16 @@ def test_invalid_utf8_is_replaced_and_classified(spark):
     assert row["c"] == "invalid_utf8"
 
 
-def test_link_stats_over_the_cases(spark, case_messages):
-    rows = ls.message_link_stats(case_messages).collect()
+def test_each_invalid_byte_is_replaced_once(spark):
+    # Made-up names: a cut-off character, stray bytes, a surrogate, and valid text of all lengths.
+    names = [b"a\xe2\x82b", b"\x80\xc0\xaf", b"\xed\xa0\x80", "Kö€😀".encode() + b"\xf0\x9f\x98" + "😀".encode(), b"\xff" * 9000]
+    expected = ["a\ufffd\ufffdb", "\ufffd" * 3, "\ufffd" * 3, "Kö€😀\ufffd\ufffd\ufffd😀", "\ufffd" * 9000]
+    df = spark.createDataFrame([(bytearray(b'{"name":"' + n + b'"}'),) for n in names], "value binary")
+    assert [r[0] for r in df.select(decode_values("value")["name"]).collect()] == expected
+
+
+def test_link_stats_over_the_first_cases(spark):
+    rows = ls.message_link_stats(_as_messages(spark, CASES[:13])).collect()
     got = bag(tuple(r) for r in rows)
     expected = bag([(10.0, "E1I4", 5, 30.0), (15.0, "E1I4", 1, float("nan")),
                     (None, "E1I4", 1, 5.0), (None, None, 6, None)])
@@ -120,7 +147,7 @@ def _py_decode(value):
         elif kind == "integer":
             out.append(v if isinstance(v, int) and -2**31 <= v < 2**31 else None)
         else:
-            out.append(float(v) if isinstance(v, (int, float)) else (float("nan") if v == "NaN" else None))
+            out.append(float(v) if isinstance(v, (int, float)) else None)
     return tuple(out)
 
 

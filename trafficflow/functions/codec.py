@@ -2,9 +2,9 @@
 
 Messages carry one trajectory record as a UTF-8 JSON object. The encoder
 writes all nine keys, nulls as JSON null and NaN as a bare ``NaN`` token, as
-the producer's serializer does. The decoder is Spark's permissive JSON
-reader against the fixed record schema. All of it is JVM-side expressions,
-so it runs inside whole-stage code generation on any number of executors.
+the producer's serializer does. The decoder is Spark's JSON reader against the
+fixed record schema, made strict about what counts as one object and about the
+JSON type of every field. All of it is built-in expressions, without Python.
 """
 
 from __future__ import annotations
@@ -15,13 +15,23 @@ from pyspark.sql import types as T
 
 from trafficflow.schema import RECORD_FIELDS, TRAJECTORY_SCHEMA, subschema
 
-# Every record key read as text, plus the reader's corrupt-record column.
-# Any JSON value converts to text, so the corrupt-record column is set only
-# when the value is not one complete JSON object.
-_CORRUPT = "_corrupt_record"
-_TEXT_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType(), True) for f in RECORD_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType(), True)]
+# A text value of a record key, and a JSON number where the key holds text. Both
+# only match real keys: inside a JSON string every quote follows a backslash.
+_TEXT_VALUE = r'("(?:' + "|".join(RECORD_FIELDS) + r')"\s*:\s*")'
+_NUMBER_AS_TEXT = (
+    r'("(?:' + "|".join(f.name for f in TRAJECTORY_SCHEMA.fields if isinstance(f.dataType, T.StringType))
+    + r')"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+)
+_MARK = "="
+
+# Bytes, one character each, that belong to no well-formed UTF-8 sequence.
+_TAIL = r"[\x80-\xBF]"
+_FOUR = rf"(?:\xF0[\x90-\xBF]|[\xF1-\xF3]{_TAIL}|\xF4[\x80-\x8F]){_TAIL}{{2}}"
+_THREE = rf"(?:\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF]{_TAIL}|\xED[\x80-\x9F]){_TAIL}"
+_TWO = rf"[\xC2-\xDF]{_TAIL}"
+_BAD_BYTE = (
+    rf"(?!{_TWO}|{_THREE}|{_FOUR})(?<!(?={_TWO}|{_THREE}|{_FOUR})[\xC2-\xF4])"
+    rf"(?<!(?={_THREE}|{_FOUR})[\xE0-\xF4].)(?<!(?={_FOUR})[\xF0-\xF4]..)[\x80-\xFF]"
 )
 
 # Decode-failure classes, in the order they are tested.
@@ -63,21 +73,51 @@ def encode_records(df, fields=TRAJECTORY_SCHEMA):
 
 
 def _as_text(value: Column) -> Column:
-    """Message bytes as text. Invalid UTF-8 bytes read as U+FFFD each."""
-    return value.cast("string")
+    """Message bytes as text, with U+FFFD for each byte that is not valid UTF-8."""
+    text = value.cast("string")
+    mended = F.regexp_replace(F.decode(value, "ISO-8859-1"), F.lit(_BAD_BYTE), F.lit("\u00ef\u00bf\u00bd"))
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(mended, "ISO-8859-1").cast("string"))
+
+
+def _once(value: Column, body) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def decode_values(value="value", fields: tuple[str, ...] | None = None) -> Column:
     """Struct of the decoded record fields for a ``value`` column.
 
-    Permissive parsing: a missing, null or mistyped field is null, the rest
-    kept; a value that is not one JSON object gives all fields null. Pass
-    ``fields`` to parse only those keys; Spark cannot prune the fields of a
-    ``from_json`` result on its own.
+    A field that is missing, null or of another JSON type is null, the rest kept; a
+    number in a text field gives its digits as written. A value that is not exactly
+    one JSON object gives a null struct. Pass ``fields`` to parse only those keys;
+    Spark cannot prune the fields of a ``from_json`` result on its own.
+
+    The reader alone would accept text after the object, turn any JSON value into
+    text and read text like "NaN" as a number. So the message is parsed inside an
+    outer object whose last key is only reached if nothing follows the message, and
+    text values carry a mark, which other JSON values lack and numbers cannot have.
     """
     schema = subschema(*fields) if fields else TRAJECTORY_SCHEMA
     col = F.col(value) if isinstance(value, str) else value
-    return F.from_json(_as_text(col), schema)
+    marked = F.regexp_replace(_as_text(col), _TEXT_VALUE, f"$1{_MARK}")
+    marked = F.regexp_replace(marked, _NUMBER_AS_TEXT, f'$1"{_MARK}$2"')
+    outer = T.StructType([
+        T.StructField("message", T.ArrayType(schema)),
+        T.StructField("complete", T.BooleanType()),
+    ])
+    parsed = F.from_json(
+        F.concat(F.lit('{"message":['), marked, F.lit('],"complete":true}')), outer, {"allowSingleQuotes": "false"})
+
+    def record(p: Column) -> Column:
+        row = p["message"][0]
+        values = [
+            F.when(row[f.name].startswith(_MARK), F.substring(row[f.name], 2, 2**31 - 1)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else row[f.name].alias(f.name)
+            for f in schema.fields
+        ]
+        return F.when(p["complete"] & (F.size(p["message"]) == 1) & row.isNotNull(), F.struct(*values))
+
+    return _once(parsed, record)
 
 
 def classify_message(value="value") -> Column:
@@ -88,14 +128,13 @@ def classify_message(value="value") -> Column:
     null) or ok.
     """
     col = F.col(value) if isinstance(value, str) else value
-    text = _as_text(col)
-    probe = F.from_json(text, _TEXT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    typed = F.from_json(text, subschema("t", "link", "v"))
     return (
         F.when(col.isNull(), F.lit("null_value"))
         .when(F.length(col) == 0, F.lit("empty"))
-        .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-        .when(probe.isNull() | probe[_CORRUPT].isNotNull(), F.lit("not_object"))
-        .when(typed["t"].isNull() | typed["link"].isNull() | typed["v"].isNull(), F.lit("missing_fields"))
-        .otherwise(F.lit("ok"))
+        .when(~F.is_valid_utf8(col.cast("string")), F.lit("invalid_utf8"))
+        .otherwise(_once(decode_values(col, ("t", "link", "v")), lambda r: (
+            F.when(r.isNull(), F.lit("not_object"))
+            .when(r["t"].isNull() | r["link"].isNull() | r["v"].isNull(), F.lit("missing_fields"))
+            .otherwise(F.lit("ok"))
+        )))
     )
