@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficflow.functions import hour_of
-from trafficflow.operators.link_stats import moving_link_stats
+from trafficflow.operators.moving import moving
 from trafficflow.operators.quality import classify_rows
+from trafficflow.plans.keyed_table import KeyedTable
 from trafficflow.schema import RECORD_FIELDS, TRAJECTORY_SCHEMA
 
 _STORE_SCHEMA = T.StructType(TRAJECTORY_SCHEMA.fields + [T.StructField("hour", T.IntegerType(), True)])
@@ -17,13 +18,13 @@ _STORE_SCHEMA = T.StructType(TRAJECTORY_SCHEMA.fields + [T.StructField("hour", T
 def write_partitioned_store(traj: DataFrame, path: str) -> None:
     """Write every row to ``path`` as Parquet partitioned by simulation hour.
 
-    Rows are clustered by hour before the write so each task writes few
-    files per hour. The write replaces the whole table, so running the load
+    Rows are clustered by hour before the write, so an hour has few files, while
+    adaptive execution splits an hour with many rows over several tasks. The write replaces the whole table, so running the load
     again over the same input leaves the same table.
     """
     with_hour = traj.select(*RECORD_FIELDS, hour_of("t").alias("hour"))
     (
-        with_hour.repartition("hour")
+        with_hour.hint("rebalance", "hour")
         .write.mode("overwrite")
         .partitionBy("hour")
         .parquet(path)
@@ -38,107 +39,30 @@ def read_partitioned_store(spark: SparkSession, path: str, hours=None) -> DataFr
     return df.select(*RECORD_FIELDS, "hour")
 
 
-class LinkStatsStore:
-    """Link statistics merged slice by slice into a stored table keyed by (time, link).
+def link_stats_table(path: str) -> KeyedTable:
+    """A table of link statistics whose merges add counts and weigh mean speeds by them."""
+    total = F.sum("vcount")
+    speed = F.when(F.count(F.lit(1)) == 1, F.max("vspeed")).otherwise(F.sum(F.col("vspeed") * F.col("vcount")) / total)
+    return KeyedTable(path, "time double, link string, vcount bigint, vspeed double", ("time", "link"),
+                      {"vcount": total, "vspeed": speed})
 
-    Each merge writes a new snapshot folder and then appends the increment
-    id to a ledger; the snapshot named by the last ledger entry is current.
-    A snapshot written without its ledger entry, for example by a job that
-    died, is ignored and overwritten on retry. An increment already in the
-    ledger is skipped, so merges are idempotent.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.ledger_path = f"{self.path}/ledger"
-
-    def _ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.schema("increment_id bigint, snapshot bigint").parquet(self.ledger_path)
-        except Exception as err:  # the ledger folder does not exist yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], "increment_id bigint, snapshot bigint")
-            raise
-
-    def _head(self):
-        row = self._ledger().agg(F.max("snapshot").alias("s"), F.count(F.lit(1)).alias("n")).first()
-        return row["s"]
-
-    def merged(self, increment_id: int) -> bool:
-        return self._ledger().where(F.col("increment_id") == int(increment_id)).limit(1).count() > 0
-
-    def current(self) -> DataFrame:
-        head = self._head()
-        if head is None:
-            return self.spark.createDataFrame([], "time double, link string, vcount bigint, vspeed double")
-        return self.spark.read.parquet(f"{self.path}/snapshot={head}")
-
-    def merge(self, increment_id: int, stats: DataFrame) -> bool:
-        """Merge ``stats`` (time, link, vcount, vspeed); False if the increment was merged before."""
-        if self.merged(increment_id):
-            return False
-        head = self._head()
-        new = 0 if head is None else head + 1
-        old = self.current()
-        keys = ["time", "link"]
-        joined = old.alias("o").join(
-            stats.alias("n"),
-            [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys],
-            "full_outer",
-        )
-        n_old = F.coalesce(F.col("o.vcount"), F.lit(0))
-        n_new = F.coalesce(F.col("n.vcount"), F.lit(0))
-        total = n_old + n_new
-        weighted = (
-            F.coalesce(F.col("o.vspeed") * F.col("o.vcount"), F.lit(0.0))
-            + F.coalesce(F.col("n.vspeed") * F.col("n.vcount"), F.lit(0.0))
-        )
-        only_old = F.col("n.vcount").isNull()
-        only_new = F.col("o.vcount").isNull()
-        speed = (
-            F.when(only_old, F.col("o.vspeed"))
-            .when(only_new, F.col("n.vspeed"))
-            .otherwise(weighted / total)
-        )
-        merged = joined.select(
-            *[F.coalesce(F.col(f"o.{k}"), F.col(f"n.{k}")).alias(k) for k in keys],
-            total.cast("long").alias("vcount"),
-            speed.alias("vspeed"),
-        )
-        merged.write.mode("overwrite").parquet(f"{self.path}/snapshot={new}")
-        self.spark.createDataFrame(
-            [(int(increment_id), int(new))], "increment_id bigint, snapshot bigint"
-        ).write.mode("append").parquet(self.ledger_path)
-        return True
-
-
-#: Stands for the hour of rows without a time; no time has this hour.
-NO_HOUR = -(1 << 62)
-
-
-def merge_by_hour(spark: SparkSession, traj: DataFrame, path: str) -> DataFrame:
-    """Merge the log hour by hour into a statistics store at ``path`` and return the result.
-
-    Each simulation hour is one increment, as an hourly load would deliver
-    it; rows without an hour form an increment of their own. The first hour is merged a
-    second time to show that a repeated increment changes nothing.
+def merge_in_slices(spark: SparkSession, traj: DataFrame, path: str, slices: int = 4) -> DataFrame:
+    """Merge the log's statistics slice by slice into a table at ``path`` and return it.
+
+    Slices are cut by platoon, as feeds from several sources would be, so they share
+    times and links. One pass over the log gives the statistics of all slices.
     """
-    store = LinkStatsStore(spark, path)
-    hours = traj.select(F.coalesce(hour_of("t").cast("long"), F.lit(NO_HOUR)).alias("_inc")).distinct()
-    increments = sorted(r["_inc"] for r in hours.collect())
-    for inc in increments + increments[:1]:
-        store.merge(inc, moving_link_stats(hour_slice(traj, inc)))
-    return store.current()
-
-
-def hour_slice(traj: DataFrame, hour: int) -> DataFrame:
-    """Rows of one simulation hour, as a range on t that the Parquet scan can skip by;
-    ``NO_HOUR`` selects the rows whose t is null or NaN."""
-    t = F.col("t")
-    if hour == NO_HOUR:
-        return traj.where(t.isNull() | F.isnan(t))
-    return traj.where((t >= F.lit(hour * 3600.0)) & (t < F.lit((hour + 1) * 3600.0)))
+    slice_id = F.pmod(F.xxhash64("name"), F.lit(slices)).cast("int").alias("slice")
+    stats = moving(traj).groupBy(slice_id, F.col("t").alias("time"), "link").agg(
+        F.count(F.lit(1)).alias("vcount"), F.avg("v").alias("vspeed"))
+    stats.write.mode("overwrite").partitionBy("slice").parquet(f"{path}/slices")
+    stored = spark.read.schema("time double, link string, vcount bigint, vspeed double, slice int").parquet(
+        f"{path}/slices")
+    table = link_stats_table(f"{path}/merged")
+    for k in range(slices):
+        table.merge(stored.where(F.col("slice") == k), k)
+    return table.read(spark)
 
 
 def run_validation(traj: DataFrame, links: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:

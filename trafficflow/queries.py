@@ -290,14 +290,13 @@ def trajectory_gaps(spark, folder):
 # Stored tables -------------------------------------------------------------------
 
 def partitioned_trajectory_store(spark, folder):
-    """Load the log into an hour-partitioned table twice; return the table read back."""
+    """Load the log into an hour-partitioned table; return the table read back."""
     path = f"{run_dir(spark, 'trajectory-store')}/table"
     traj = _traj(spark, folder)
     store.write_partitioned_store(traj, path)
-    store.write_partitioned_store(traj, path)
     return store.read_partitioned_store(spark, path)
 
 
 def merge_link_stats_increment(spark, folder):
-    """Merge hourly slices into a statistics store; return the store."""
-    return store.merge_by_hour(spark, _traj(spark, folder), f"{run_dir(spark, 'stats-store')}/store")
+    """Merge the statistics of slices of the log into a stored table; return the table."""
+    return store.merge_in_slices(spark, _traj(spark, folder), f"{run_dir(spark, 'stats-store')}/store")
