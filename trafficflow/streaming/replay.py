@@ -6,10 +6,10 @@ first, so each release reads only its own partition folder.
 
 Two ways to publish:
 
-- ``publish_bulk`` writes every message in one distributed job. Each task
-  writes its rows in ascending step order, so within every topic partition
-  (for Kafka, the task's partition) step k precedes step k + 1; Kafka gives
-  no order across partitions.
+- ``publish_bulk`` writes every message in one distributed job. For a folder, the
+  files are then moved into it in ascending order of their steps. A Kafka topic gets
+  them as tasks finish; where it needs strict step order, use ``paced_replay``
+  without a pause.
 - ``paced_replay`` releases one step per write, in ascending order, pausing
   between releases, as a live replay does. It resumes after a stop at the
   first step not fully released.
@@ -81,21 +81,46 @@ def _write(messages: DataFrame, topic_path: str | None, kafka_options: dict | No
 
 
 def publish_bulk(spark: SparkSession, traj: DataFrame, topic_path: str | None = None,
-                 kafka_options: dict | None = None, topic: str = DEFAULT_TOPIC) -> DataFrame:
+                 staging_path: str | None = None, kafka_options: dict | None = None,
+                 topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Publish every moving row as one message in a single job; returns the filter audit.
 
     Rows are range-partitioned on (step, name, x) and sorted by step inside
     each task, so each task's output is in step order and task i's steps
     precede task i + 1's. Range bounds come from a sample, so a step or
     platoon holding a large share of the rows is split over several tasks.
+    A folder topic needs a new ``staging_path`` on the same file system: files are
+    written there and appear in the topic one by one, in step order.
     """
+    if not kafka_options and not staging_path:
+        raise ValueError("a folder topic needs a staging folder")
     audit = filter_audit(traj).first()
     print(f"moving filter: {audit['rows_before']} -> {audit['rows_after']} rows")
     rows = with_steps(traj).repartitionByRange("step", "name", "x").sortWithinPartitions("step")
-    _write(to_messages(rows, topic), topic_path, kafka_options)
+    _write(to_messages(rows, topic), staging_path, kafka_options)
+    if not kafka_options:
+        _release_files(spark, staging_path, topic_path)
     return spark.createDataFrame([audit])
 
 
+def _release_files(spark: SparkSession, staging_path: str, topic_path: str) -> None:
+    """Move the files of a finished write into a folder topic in the order of their tasks.
+
+    File streams read in order of modification time, so each file gets a later one.
+    """
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path
+    source, target = path(staging_path), path(topic_path)
+    files = source.getFileSystem(context._jsc.hadoopConfiguration())
+    files.mkdirs(target)
+    parts = [s.getPath() for s in files.listStatus(source) if s.getPath().getName().startswith("part-")]
+    now = int(time.time() * 1000) - len(parts)
+    for k, part in enumerate(sorted(parts, key=lambda p: int(p.getName().split("-")[1]))):
+        files.setTimes(part, now + k, -1)
+        if not files.rename(part, path(target, part.getName())):
+            raise OSError(f"{part.getName()} could not be released into {topic_path}")
+
+
 def stage_steps(traj: DataFrame, staging_path: str, topic: str = DEFAULT_TOPIC) -> int:
     """Store the moving rows' messages partitioned by step; returns the number of steps.
 

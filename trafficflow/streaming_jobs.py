@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficflow import sources
+from trafficflow.plans.keyed_table import KeyedTable
 from trafficflow.session import run_dir
 from trafficflow.streaming import consumer as C
 from trafficflow.streaming import replay as R
@@ -83,20 +84,17 @@ def consumer_totals(spark, archive_path: str, changelog_path: str) -> DataFrame:
     return raw.crossJoin(latest)
 
 
-def link_stats_upsert(spark, folder):
-    """Keyed store of current statistics, upserted by every micro-batch.
+def _upsert_job(spark, rows: DataFrame, name: str, keys, schema: str) -> DataFrame:
+    out = run_dir(spark, name)
+    table = KeyedTable(f"{out}/table", schema, keys)
+    _run(spark, [C.start_changelog(rows, table, f"{out}/checkpoint", ALL_AVAILABLE)])
+    return table.read(spark)
 
-    Each micro-batch's changed keys go to the store's change folders; the
-    store is then compacted into one snapshot holding exactly one current
-    row per key, which is returned.
-    """
-    out = run_dir(spark, "stats-upsert")
+
+def link_stats_upsert(spark, folder):
+    """Table of current statistics, one row per (time, link), upserted by every micro-batch."""
     stats = C.link_stats(C.decode_stream(_stream(spark, folder)).select("t", "link", "v"))
-    store = BatchTable(f"{out}/changes", C.STATS_KEYS)
-    _run(spark, [C.start_changelog(stats, store, f"{out}/checkpoint", ALL_AVAILABLE)])
-    current = latest_by_key(store.read(spark, C.STATS_DDL), C.STATS_KEYS, C.STATS_VALUES)
-    current.write.mode("overwrite").parquet(f"{out}/snapshot")
-    return spark.read.schema(C.STATS_DDL).parquet(f"{out}/snapshot")
+    return _upsert_job(spark, stats, "stats-upsert", C.STATS_KEYS, C.STATS_DDL)
 
 
 def stream_watermark_link_stats(spark, folder):
@@ -155,13 +153,9 @@ def stream_link_alerts(spark, folder):
 
 
 def stream_platoon_positions(spark, folder):
-    """Latest known position of every platoon, upserted per micro-batch."""
-    positions = S.platoon_positions(_stream(spark, folder))
-    changelog = _changelog_job(
-        spark, positions, "platoon-positions", ("name",),
-        "name string, t double, link string, x double, s double, v double",
-    )
-    return latest_by_key(changelog, ("name",), ("t", "link", "x", "s", "v"))
+    """Table of every platoon's latest known position, upserted by every micro-batch."""
+    return _upsert_job(spark, S.platoon_positions(_stream(spark, folder)), "platoon-positions", ("name",),
+                       "name string, t double, link string, x double, s double, v double")
 
 
 def stream_trip_sessions(spark, folder):
@@ -187,7 +181,7 @@ def publish_trajectories(spark, folder):
     """Bulk producer into a folder topic; returns the published messages decoded, with step."""
     out = run_dir(spark, "publish")
     traj = sources.read_trajectories(spark, sources.table_path(folder, "trajectories"))
-    R.publish_bulk(spark, traj, topic_path=f"{out}/topic")
+    R.publish_bulk(spark, traj, topic_path=f"{out}/topic", staging_path=f"{out}/staging")
     return R.read_published(spark, f"{out}/topic")
 
 
