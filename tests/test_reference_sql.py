@@ -9,6 +9,7 @@ from trafficflow import queries as Q
 from trafficflow.operators import link_stats as ls
 from trafficflow.operators import messages as msg
 from trafficflow.operators import moving as mv
+from trafficflow.operators import network_use as use
 from trafficflow.operators import quality, traversals, trips
 
 CASES = [
@@ -57,6 +58,8 @@ CASES = [
     (Q.partitioned_trajectory_store,
      "SELECT *, CASE WHEN NOT isnan(t) THEN CAST(FLOOR(t / 3600.0) AS INT) END AS hour FROM trajectories"),
     (Q.merge_link_stats_increment, ls.LINK_STATS_SQL),
+    (Q.select_link_analysis, use.SELECT_LINK_ANALYSIS_SQL),
+    (Q.link_occupancy_heatmap, use.LINK_OCCUPANCY_HEATMAP_SQL),
 ]
 
 

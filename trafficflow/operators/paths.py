@@ -95,7 +95,7 @@ def _merge(state: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def all_pairs_least_cost(edges: DataFrame, max_rounds: int | None = None,
-                         checkpoint_every: int = 4) -> DataFrame:
+                         checkpoint_every: int = 4, budget: float = float("inf")) -> DataFrame:
     """(orig, dest, cost, hops) of least-cost paths over ``edges`` (src, dst, cost).
 
     Semi-naive extension: a round appends one edge to the pairs that changed
@@ -105,13 +105,15 @@ def all_pairs_least_cost(edges: DataFrame, max_rounds: int | None = None,
     is joined by plain equi-join, so Spark broadcasts it only when its
     measured size is under the broadcast threshold. Rounds are cached and
     checkpointed every ``checkpoint_every`` rounds, so recovery after a lost
-    executor replays at most that many rounds.
+    executor replays at most that many rounds. Paths that cost a millionth or more
+    above ``budget`` are dropped as soon as they are found.
     """
+    within = F.col("cost") < F.lit(budget + 1e-6) if budget < float("inf") else F.lit(True)
     cols = ["orig", "dest", "cost", "hops"]
     steps = _best(
         edges.where(F.col("src") != F.col("dst")).select(
             F.col("src").alias("orig"), F.col("dst").alias("dest"), "cost", F.lit(1).alias("hops")
-        )
+        ).where(within)
     ).select(*cols).checkpoint(eager=True)
     if max_rounds is None:
         max_rounds = max(steps.select("orig").union(steps.select("dest")).distinct().count(), 1)
@@ -123,7 +125,7 @@ def all_pairs_least_cost(edges: DataFrame, max_rounds: int | None = None,
         # convergence is only tested where the batch is checkpointed.
         cached = []
         for _ in range(min(checkpoint_every, max_rounds - round_no)):
-            candidates = _extend(state.where("changed").select(*cols), steps)
+            candidates = _extend(state.where("changed").select(*cols), steps).where(within)
             state = _merge(state, candidates).persist()
             cached.append(state)
             round_no += 1
@@ -141,3 +143,11 @@ def shortest_travel_times(traj: DataFrame, links: DataFrame) -> DataFrame:
     return best.select(
         "orig", "dest", F.col("cost").alias("travel_time"), F.col("hops").cast("int").alias("hops")
     )
+
+
+def network_reachability(traj: DataFrame, links: DataFrame, budget: float = 300.0) -> DataFrame:
+    """The nodes reachable from every node within ``budget`` seconds, itself included at 0."""
+    best = all_pairs_least_cost(link_costs(traj, links), budget=budget)
+    nodes = links.select(F.explode(F.array("start_node", "end_node")).alias("orig")).where("orig IS NOT NULL").distinct()
+    return best.select("orig", F.col("dest").alias("node"), F.col("cost").alias("travel_time")).unionByName(
+        nodes.select("orig", F.col("orig").alias("node"), F.lit(0.0).alias("travel_time")))

@@ -56,7 +56,7 @@ def platoon_series(traj: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _traversals_from(series: DataFrame, extra=()) -> DataFrame:
+def traversals_from(series: DataFrame, extra=()) -> DataFrame:
     runs = series.where(F.col("on_road")).groupBy("name", "_trav").agg(
         F.first("link").alias("link"),
         F.min("t").alias("enter_t"),
@@ -71,7 +71,7 @@ def _traversals_from(series: DataFrame, extra=()) -> DataFrame:
 
 def link_traversals(traj: DataFrame, links: DataFrame) -> DataFrame:
     """One row per traversal: entry, last and exit time, records, stopped records, travel time."""
-    return _traversals_from(platoon_series(traj, links)).select(
+    return traversals_from(platoon_series(traj, links)).select(
         "name", "link", "enter_t", "last_t", "exit_t", "records", "stopped", "travel_time"
     )
 
@@ -103,7 +103,7 @@ def vehicle_routes(traj: DataFrame, links: DataFrame) -> DataFrame:
     series = series.select(
         "*", F.min("orig").over(whole).alias("_orig"), F.min("dest").over(whole).alias("_dest")
     )
-    trav = _traversals_from(series, extra=(F.first("_orig").alias("orig"), F.first("_dest").alias("dest")))
+    trav = traversals_from(series, extra=(F.first("_orig").alias("orig"), F.first("_dest").alias("dest")))
     routes = trav.groupBy("name").agg(
         F.first("orig").alias("orig"),
         F.first("dest").alias("dest"),
@@ -155,7 +155,7 @@ def link_vehicle_distance(traj: DataFrame, links: DataFrame) -> DataFrame:
     """Vehicles and vehicle distance per hour of entry and road link, from traversals."""
     series = platoon_series(traj, links)
     series = series.select("*", F.max("dn").over(Window.partitionBy("name")).alias("_size"))
-    trav = _traversals_from(series, extra=(F.first("_size").alias("size"),)).where(
+    trav = traversals_from(series, extra=(F.first("_size").alias("size"),)).where(
         F.col("size").isNotNull()
     )
     per = trav.groupBy(hour_of("enter_t").alias("hour"), "link").agg(

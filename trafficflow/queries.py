@@ -16,6 +16,7 @@ from trafficflow import sources
 from trafficflow.operators import link_stats as ls
 from trafficflow.operators import messages as msg
 from trafficflow.operators import moving as mv
+from trafficflow.operators import network_use as use
 from trafficflow.operators import paths, quality, traversals, trips
 from trafficflow.plans import store
 from trafficflow.session import run_dir
@@ -264,6 +265,34 @@ def shortest_travel_times(spark, folder):
     return paths.shortest_travel_times(_traj(spark, folder), _links(spark, folder))
 
 
+def network_reachability(spark, folder):
+    return paths.network_reachability(_traj(spark, folder), _links(spark, folder), 300.0)
+
+
+# Network use ---------------------------------------------------------------------
+
+def turning_movements(spark, folder):
+    return use.turning_movements(_traj(spark, folder), _links(spark, folder))
+
+
+def select_link_analysis(spark, folder):
+    return use.select_link_analysis(_traj(spark, folder), _links(spark, folder))
+
+
+def link_occupancy_heatmap(spark, folder):
+    return use.link_occupancy_heatmap(_traj(spark, folder), _links(spark, folder))
+
+
+def platoon_speed_profile(spark, folder):
+    return use.platoon_speed_profile(_traj(spark, folder), _links(spark, folder))
+
+
+def compare_runs(spark, folder):
+    """The run in the message topic against the recorded log."""
+    live = msg.decode_records(_messages(spark, folder), keep=())
+    return use.compare_runs(live, _traj(spark, folder), _links(spark, folder), 300.0)
+
+
 # Quality -------------------------------------------------------------------------
 
 def validate_trajectories(spark, folder):
