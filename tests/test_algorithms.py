@@ -132,3 +132,26 @@ def test_od_quantiles_within_rank_error(spark, sf001):
         assert r.trips == len(vals)
         assert _nearest_rank(vals, 0.49) <= r.p50 <= _nearest_rank(vals, 0.51)
         assert _nearest_rank(vals, 0.89) <= r.p90 <= _nearest_rank(vals, 0.91)
+
+
+def test_forecast_uses_recent_windows_only(spark):
+    from trafficflow.operators.link_stats import link_speed_forecast
+    from trafficflow.schema import ROAD_LINK_SCHEMA, TRAJECTORY_SCHEMA
+
+    rows = [("p", 5, "A", "B", t, "L1", 1.0, 2.0, v) for t, v in [(0.0, 2.0), (300.0, 4.0), (6000.0, 9.0)]]
+    links = spark.createDataFrame([("L1", "A", "B", 100.0, 8.0, 0.2, 1, 0)], ROAD_LINK_SCHEMA)
+    got = link_speed_forecast(spark.createDataFrame(rows, TRAJECTORY_SCHEMA), links)
+    assert sorted((r.window_start, r.forecast_vspeed, r.actual_vspeed) for r in got.collect()) == [
+        (300.0, 2.0, 4.0), (600.0, 3.0, None), (6300.0, 8.0, None)]
+
+
+def test_percentiles_rank_speeds_within_a_band(spark):
+    from trafficflow.operators.link_stats import link_speed_percentiles
+    from trafficflow.schema import TRAJECTORY_SCHEMA
+
+    # Made-up speeds that mostly differ beyond the second decimal.
+    speeds = [5.0 + k / 100000 for k in range(900)] + [7.25] * 99 + [1e9]
+    rows = [("p", 5, "A", "B", 0.0, "L1", 1.0, 2.0, v) for v in speeds] + [("p", 5, "A", "B", 0.0, None, 1.0, 2.0, 3.0)]
+    got = link_speed_percentiles(spark.createDataFrame(rows, TRAJECTORY_SCHEMA), (0.5, 0.85, 0.9, 1.0), tuple("abcd"))
+    assert {tuple(r) for r in got.collect()} == {
+        ("L1", 1000, speeds[499], speeds[849], speeds[899], 1e9), (None, 1, 3.0, 3.0, 3.0, 3.0)}

@@ -123,7 +123,9 @@ def test_watermark_closes_groups_and_drops_late_rows(spark):
     C.await_queries(spark, [q], timeout=300)
     rows = {(r.time, r.link): (r.vcount, r.vspeed) for r in spark.read.parquet(f"{out}/final").collect()}
     assert rows[(5.0, "N1I1")] == (1, 30.0)
-    assert rows[(5.0, "E1I4")][0] in (2, 3)
+    # Late rows are judged by the watermark before the last batch: the third batch's row
+    # still counts, the fourth's does not.
+    assert rows[(5.0, "E1I4")] == (3, 35.0)
     assert (10.0, "E1I4") not in rows
 
 

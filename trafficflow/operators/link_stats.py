@@ -9,6 +9,8 @@ congested arterial is combined before it is shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,22 +146,30 @@ def link_speed_percentiles(traj: DataFrame, fractions=(0.5, 0.85),
     """Exact nearest-rank percentiles of moving speed per link.
 
     The percentile at p is the smallest speed with at least p * n rows at or
-    below it. Rows are first counted per (link, speed), so the per-link
-    running count covers distinct speeds only, not rows.
+    below it. Rows are counted per (link, speed) and per narrow band of speeds. The
+    counts of the bands tell which band holds a percentile, and only there are speeds
+    ranked, so no task ranks all speeds of a busy link.
     """
+    band = F.floor(F.col("v") * F.lit(100.0)).alias("_band")
     counts = moving(traj).groupBy("link", "v").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("link").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select(
-        "link", "v",
-        F.sum("_c").over(w).alias("_cum"),
+    up_to = Window.partitionBy("link").orderBy("_band").rowsBetween(Window.unboundedPreceding, 0)
+    bands = counts.groupBy("link", band).agg(F.sum("_c").alias("_c")).select(
+        "link", "_band", (F.sum("_c").over(up_to) - F.col("_c")).alias("_below"), F.col("_c").alias("_in"),
         F.sum("_c").over(Window.partitionBy("link")).alias("n"),
     )
-    aggs = []
-    for p, name in zip(fractions, names):
-        # Compare in integers (per mille) so p * n has no rounding error.
-        milli = int(round(p * 1000))
-        reached = F.col("_cum") * F.lit(1000) >= F.col("n") * F.lit(milli)
-        aggs.append(F.min(F.when(reached, F.col("v"))).alias(name))
+    # Compared in integers (per mille) so p * n has no rounding error.
+    targets = {name: F.col("n") * F.lit(int(round(p * 1000))) for p, name in zip(fractions, names)}
+    holds = [(F.col("_below") * 1000 < t) & ((F.col("_below") + F.col("_in")) * 1000 >= t) for t in targets.values()]
+    wanted = bands.where(reduce(Column.__or__, holds))
+    inside = Window.partitionBy("link", "_band").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    same = F.col("c.link").eqNullSafe(F.col("w.link")) & (F.col("c._band") == F.col("w._band"))
+    speeds = counts.select("link", "v", "_c", band).alias("c").join(wanted.alias("w"), same)
+    ranked = speeds.select("c.link", "c._band", "v", "c._c", "n", "_below").select(
+        "link", "v", "n", "_below", (F.col("_below") + F.sum("_c").over(inside)).alias("_cum"))
+    aggs = [
+        F.min(F.when((F.col("_below") * 1000 < t) & (F.col("_cum") * 1000 >= t), F.col("v"))).alias(name)
+        for name, t in targets.items()
+    ]
     return ranked.groupBy("link").agg(F.first("n").alias("n"), *aggs).select("link", "n", *names)
 
 
@@ -315,7 +325,7 @@ def link_speed_forecast(traj: DataFrame, links: DataFrame, width: float = 300.0,
 
     For every link and window of ``width`` seconds with data, the forecast
     for the following window is the record-weighted mean speed of the last
-    ``history`` windows that had data, capped at the link's free-flow speed.
+    ``history`` windows, those without data left out, capped at the link's free-flow speed.
     ``actual_vspeed`` is the observed mean speed of the target window when it
     has data, so the error of past forecasts can be read off directly. The
     window per link is ordered by time and holds one row per time window.
@@ -326,7 +336,7 @@ def link_speed_forecast(traj: DataFrame, links: DataFrame, width: float = 300.0,
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("v").alias("_sv"))
         .join(links.select("link", "free_flow_speed"), "link")
     )
-    recent = Window.partitionBy("link").orderBy("basis_start").rowsBetween(-(history - 1), 0)
+    recent = Window.partitionBy("link").orderBy("basis_start").rangeBetween(-int((history - 1) * width), 0)
     nxt = Window.partitionBy("link").orderBy("basis_start")
     fc = win.select(
         "link", "basis_start", "free_flow_speed",

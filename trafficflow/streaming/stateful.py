@@ -51,10 +51,10 @@ def watermarked_link_stats(messages: DataFrame, delay: str = "60 seconds") -> Da
 def deduplicated_link_stats(messages: DataFrame) -> DataFrame:
     """Running link statistics counting each distinct message value once.
 
-    The deduplication state holds every value seen, across micro-batches
-    and restarts; a null value counts as one value.
+    The deduplication state holds the SHA-256 of every value seen, across
+    micro-batches and restarts; a null value counts as one value.
     """
-    distinct = messages.select("value").dropDuplicates(["value"])
+    distinct = messages.select("value", F.sha2("value", 256).alias("_sha")).dropDuplicates(["_sha"])
     return link_stats(decode_stream(distinct).select("t", "link", "v"))
 
 
