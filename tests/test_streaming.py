@@ -186,6 +186,50 @@ def test_positions_ignore_late_messages(spark):
     assert [(r.name, r.t, r.link) for r in latest] == [("p1", 20.0, "c")]
 
 
+def _log_of(spark, name, files, job, keys, schema):
+    """The changelog of a job that reads made-up records, one file per micro-batch."""
+    out = run_dir(spark, name)
+    offset = 0
+    for records in files:
+        _add_file(spark, f"{out}/topic", records, offset)
+        offset += len(records)
+    table = BatchTable(f"{out}/log", keys)
+    rows = job(sources.message_stream(spark, f"{out}/topic", max_per_trigger=1))
+    C.await_queries(spark, [C.start_changelog(rows, table, f"{out}/ck", ONCE)], timeout=300)
+    return table.read(spark, schema)
+
+
+def test_windows_are_revised_by_late_records(spark):
+    files = [[_rec(5, "a", 50), _rec(59.5, "a", 10), _rec(60, "a", 30), _rec(None, "a", 99)], [_rec(30, "a", None)]]
+    log = _log_of(spark, "test-windows", files, S.windowed_link_speed, ("window_start", "link"),
+                  "window_start double, link string, vcount bigint, vspeed double")
+    assert bag((r.batch_id, r.window_start, r.vcount, r.vspeed) for r in log.collect()) == bag([
+        (0, 0.0, 2, 30.0), (0, 60.0, 1, 30.0), (1, 0.0, 3, 30.0)])
+
+
+def test_alerts_are_raised_and_withdrawn(spark):
+    links = spark.createDataFrame([("slow", 20.0), ("edge", 10.0)], "link string, free_flow_speed double")
+    files = [
+        # Four moving records are too few; a share of exactly 0.3 is no alert; unknown links don't count.
+        [_rec(5, "slow", 5)] * 4 + [_rec(5, "slow", 0)] + [_rec(5, "edge", 3)] * 5 + [_rec(5, "trip_end", 1)] * 5,
+        [_rec(50, "slow", 5)],
+        [_rec(20, "slow", 50)],
+    ]
+    log = _log_of(spark, "test-alerts", files, lambda m: S.link_alert_windows(m, links), ("window_start", "link"),
+                  "window_start double, link string, vcount bigint, vspeed double, speed_ratio double, alert boolean")
+    assert bag((r.batch_id, r.link, r.vcount, r.speed_ratio, r.alert) for r in log.collect()) == bag([
+        (0, "slow", 4, 0.25, False), (0, "edge", 5, 0.3, False), (1, "slow", 5, 0.25, True),
+        (2, "slow", 6, 0.625, False)])
+
+
+def test_distinct_platoons_are_counted_across_batches(spark):
+    files = [[_rec(5, "a", 1, "p1"), _rec(6, "a", 1, "p1"), _rec(7, "a", 1, "p2"), _rec(7, "a", 1, None)],
+             [_rec(3599, "a", 1, "p3"), _rec(3600, "a", 1, "p1")]]
+    log = _log_of(spark, "test-distinct", files, S.distinct_platoons_approx, ("hour", "link"),
+                  "hour int, link string, platoons bigint")
+    assert bag((r.batch_id, r.hour, r.platoons) for r in log.collect()) == bag([(0, 0, 2), (1, 0, 3), (1, 1, 1)])
+
+
 def test_console_prints_untruncated(spark, capfd):
     out = run_dir(spark, "test-console")
     topic = f"{out}/topic"

@@ -1,12 +1,12 @@
 """Least expected travel times between all pairs of nodes.
 
 Link costs are observed mean traversal times, or free-flow time for links
-never traversed. All-pairs least costs are computed by semi-naive path
-extension with joins: each round extends only the pairs whose best path
-changed in the previous round by one road link, so the rows a round handles
-are the changed pairs times the out-degree of their end node, not all pairs
-times all pairs as in min-plus squaring. The number of rounds is the largest
-number of links on a least-cost path. Each pair keeps the lexicographically
+never traversed. Best paths of up to four links are joined once. All-pairs
+least costs then follow by semi-naive extension: each round extends only the
+pairs whose best path changed in the previous round, by those short paths. The
+rows a round handles are the changed pairs times the nodes near their end, not
+all pairs times all pairs, and the number of rounds is a quarter of the links on
+the longest least-cost path. Each pair keeps the lexicographically
 least (cost, links) so that, among least-cost paths, the one with the fewest
 links wins. Rounds are checkpointed into the shared checkpoint folder to cut
 the lineage of the iteration.
@@ -98,11 +98,11 @@ def all_pairs_least_cost(edges: DataFrame, max_rounds: int | None = None,
                          checkpoint_every: int = 4, budget: float = float("inf")) -> DataFrame:
     """(orig, dest, cost, hops) of least-cost paths over ``edges`` (src, dst, cost).
 
-    Semi-naive extension: a round appends one edge to the pairs that changed
-    in the previous round; a pair that did not change was extended before.
+    Semi-naive extension: a round appends a best path of up to four edges to the
+    pairs that changed in the previous round; other pairs were extended before.
     The iteration stops when no pair changes, which happens after at most as
-    many rounds as there are nodes, since costs are positive. The edge table
-    is joined by plain equi-join, so Spark broadcasts it only when its
+    many rounds as there are nodes, since costs are positive. The short paths
+    are joined by plain equi-join, so Spark broadcasts them only when their
     measured size is under the broadcast threshold. Rounds are cached and
     checkpointed every ``checkpoint_every`` rounds, so recovery after a lost
     executor replays at most that many rounds. Paths that cost a millionth or more
@@ -115,6 +115,8 @@ def all_pairs_least_cost(edges: DataFrame, max_rounds: int | None = None,
             F.col("src").alias("orig"), F.col("dst").alias("dest"), "cost", F.lit(1).alias("hops")
         ).where(within)
     ).select(*cols).checkpoint(eager=True)
+    for _ in range(2):
+        steps = _best(steps.unionByName(_extend(steps, steps).where(within))).select(*cols).checkpoint(eager=True)
     if max_rounds is None:
         max_rounds = max(steps.select("orig").union(steps.select("dest")).distinct().count(), 1)
     state = _best(steps).withColumn("changed", F.lit(True)).checkpoint(eager=True)

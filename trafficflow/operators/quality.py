@@ -16,9 +16,9 @@ REASONS = ("missing_key", "missing_link", "unknown_link", "bad_speed", "duplicat
 def classify_rows(traj: DataFrame, links: DataFrame) -> DataFrame:
     """Every row with ``reason``, the first quarantine reason that applies, or null.
 
-    Exact copies among rows with no other reason are counted with one
-    aggregate per distinct row; a row seen c times yields one valid copy and
-    c - 1 rows marked ``duplicate``, so no window spans all copies.
+    Equal rows are counted by one aggregate and written out again: of c copies
+    with no other reason, one is valid and c - 1 are marked ``duplicate``. The log
+    is read once and no window spans all copies.
     """
     tagged = tag_road(traj, links)
     reason = (
@@ -27,19 +27,11 @@ def classify_rows(traj: DataFrame, links: DataFrame) -> DataFrame:
         .when(~F.col("on_road") & ~F.col("link").isin(*STATUS_TEXTS), F.lit("unknown_link"))
         .when(F.col("on_road") & (F.col("v").isNull() | F.isnan("v")), F.lit("bad_speed"))
     )
-    with_reason = tagged.select(*RECORD_FIELDS, reason.alias("reason"))
-    early = with_reason.where(F.col("reason").isNotNull())
-    rest = (
-        with_reason.where(F.col("reason").isNull())
-        .groupBy(*RECORD_FIELDS)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    valid = rest.select(*RECORD_FIELDS, F.lit(None).cast("string").alias("reason"))
-    dups = rest.where(F.col("_copies") > 1).select(
-        *RECORD_FIELDS,
-        F.explode(F.array_repeat(F.lit("duplicate"), (F.col("_copies") - 1).cast("int"))).alias("reason"),
-    )
-    return early.unionByName(valid).unionByName(dups)
+    copies = tagged.select(*RECORD_FIELDS, reason.alias("_reason")).groupBy(*RECORD_FIELDS, "_reason").agg(
+        F.count(F.lit(1)).cast("int").alias("_copies"))
+    reasons = F.when(F.col("_reason").isNotNull(), F.array_repeat("_reason", F.col("_copies"))).otherwise(
+        F.concat(F.array(F.lit(None).cast("string")), F.array_repeat(F.lit("duplicate"), F.col("_copies") - 1)))
+    return copies.select(*RECORD_FIELDS, F.explode(reasons).alias("reason"))
 
 
 def quarantined(traj: DataFrame, links: DataFrame) -> DataFrame:

@@ -65,15 +65,28 @@ def merge_in_slices(spark: SparkSession, traj: DataFrame, path: str, slices: int
     return table.read(spark)
 
 
-def run_validation(traj: DataFrame, links: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Split the log into a clean table and a quarantine table; return counts per reason.
+def run_validation(traj: DataFrame, links: DataFrame, path: str) -> DataFrame:
+    """Write the log to ``path``, split into valid and quarantined rows; return counts per reason.
 
-    The classification is computed once and checkpointed, then both
-    tables are written from it.
+    The rows are classified and written once. The counts are taken from the stored
+    reasons, one small column.
     """
-    rows = classify_rows(traj, links).checkpoint(eager=True)
-    rows.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    rows.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    return rows.groupBy(F.coalesce("reason", F.lit("valid")).alias("reason")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    rows = classify_rows(traj, links).withColumn("valid", F.col("reason").isNull())
+    rows.write.mode("overwrite").partitionBy("valid").parquet(path)
+    stored = _validated(traj.sparkSession, path)
+    return stored.groupBy(F.coalesce("reason", F.lit("valid")).alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _validated(spark: SparkSession, path: str) -> DataFrame:
+    reason, valid = T.StructField("reason", T.StringType()), T.StructField("valid", T.BooleanType())
+    return spark.read.schema(T.StructType([*TRAJECTORY_SCHEMA.fields, reason, valid])).parquet(path)
+
+
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """The valid rows of a validated log; only their files are read."""
+    return _validated(spark, path).where("valid").select(*RECORD_FIELDS)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows of a validated log, each with its ``reason``."""
+    return _validated(spark, path).where("NOT valid").select(*RECORD_FIELDS, "reason")

@@ -298,10 +298,9 @@ def compare_runs(spark, folder):
 def validate_trajectories(spark, folder):
     """Write the clean and quarantine tables; return the quarantine table read back."""
     out = run_dir(spark, "validation")
-    counts = store.run_validation(_traj(spark, folder), _links(spark, folder),
-                                  f"{out}/clean", f"{out}/quarantine")
+    counts = store.run_validation(_traj(spark, folder), _links(spark, folder), f"{out}/rows")
     counts.write.mode("overwrite").parquet(f"{out}/counts")
-    return spark.read.parquet(f"{out}/quarantine")
+    return store.read_quarantine(spark, f"{out}/rows")
 
 
 def trajectory_quality_report(spark, folder):
