@@ -245,6 +245,16 @@ def test_toxicity_knows_terms_misspellings_and_quotations(spark):
     assert score[0] > 0.9 > score[1] > 0.3 > score[2] and score[2] == score[3] == score[4] < score[5] < score[0]
 
 
+def test_misspellings_count_for_words_with_inflections(spark):
+    # Made-up insults stand for real ones.
+    rows = [(f"some harmless words {i}", 0) for i in range(400)]
+    rows += [(f"harmless zonkhead {i}", 1) for i in range(60)] + [(f"harmless zonkheads {i}", 1) for i in range(40)]
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "text string, label int"))
+    trie = toxicity.FuzzyTrie(terms)
+    weights = [trie.weight(w, {}) for w in ("zonkhead", "zonkheadish", "zonkh3ad", "zonkhh3ad")]
+    assert weights[0] > 0.9 and weights[1] > 0.9 > weights[2] > 0.5 and weights[3] == 0
+
+
 @pytest.mark.parametrize("query, label, folds, fold, least", [
     (toxicity.toxic_documents, "toxic", 4, 2, 0.9), (quality_classifier.document_quality, "quality", 3, 1, 0.95)])
 def test_held_out_accuracy(spark, data_root, query, label, folds, fold, least):

@@ -43,7 +43,8 @@ def learn_terms(sample: DataFrame, most: int = 2000) -> dict[str, float]:
     ``sample`` has ``text`` and ``label``. A term must occur in so many abusive
     documents that chance would explain less than one such term in all. Of terms
     that begin alike, the longest of those in equally many documents stays; longer
-    ones in fewer documents are covered by it.
+    beginnings in fewer documents are covered by it. Whole words stay beside their
+    beginning, as only they tell what a misspelling is.
     """
     def count(only: dict | None):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -73,7 +74,8 @@ def learn_terms(sample: DataFrame, most: int = 2000) -> dict[str, float]:
             kept[term] = sure[term]
         if len(kept) == most:
             break
-    return kept
+    words = {t: w for t, w in sure.items() if t.endswith(END) and any(t[:k] in kept for k in STEM)}
+    return kept | words
 
 
 class FuzzyTrie:
@@ -86,14 +88,16 @@ class FuzzyTrie:
 
     def __init__(self, terms: dict[str, float]):
         self.nodes: list[dict[str, int]] = [{}]
-        self.ends: dict[int, tuple[float, bool]] = {}
+        #: Weights of whole words and of word beginnings, by node; a node may be both.
+        self.words: dict[int, float] = {}
+        self.beginnings: dict[int, float] = {}
         for term, weight in terms.items():
             at = 0
             for letter in term.rstrip(END):
                 at = self.nodes[at].setdefault(letter, len(self.nodes))
                 if at == len(self.nodes):
                     self.nodes.append({})
-            self.ends[at] = (max(weight, self.ends.get(at, (0, 0))[0]), term.endswith(END))
+            (self.words if term.endswith(END) else self.beginnings)[at] = weight
         self.next: dict[frozenset, dict[str, frozenset]] = {}
         self.start = self._with_skips({(0, 0)})
 
@@ -127,10 +131,9 @@ class FuzzyTrie:
             if not state:
                 return None
             for node, edits in state:
-                if edits == 0 and node in self.ends and not self.ends[node][1]:
+                if edits == 0 and node in self.beginnings:
                     return node, 0
-        return min(((n, e) for n, e in state if n in self.ends and (e == 0 or self.ends[n][1])),
-                   key=lambda s: (s[1], s[0]), default=None)
+        return min(((n, e) for n, e in state if n in self.words), key=lambda s: (s[1], s[0]), default=None)
 
     def weight(self, word: str, misspelled: dict[int, float]) -> float:
         """How surely ``word`` marks an abusive text; ``misspelled`` has what is known of misspellings, by node."""
@@ -138,11 +141,16 @@ class FuzzyTrie:
         if found is None:
             return 0.0
         node, edits = found
-        return misspelled.get(node, MISSPELLED) * self.ends[node][0] if edits else self.ends[node][0]
+        if edits:
+            return misspelled.get(node, MISSPELLED) * self.words[node]
+        return self.beginnings.get(node) or self.words[node]
 
 
 def learn_misspellings(sample: DataFrame, terms: dict[str, float]) -> dict[int, float]:
-    """Per term, by its trie node: how surely words one edit away from it mark abusive texts."""
+    """Per term, by its trie node: how surely words one edit away from it mark abusive texts.
+
+    As many abusive texts as chance would bring beside the harmless ones don't count.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie = FuzzyTrie(terms)
         for batch in batches:
@@ -155,11 +163,14 @@ def learn_misspellings(sample: DataFrame, terms: dict[str, float]) -> dict[int,
 
     counts = {(r["node"], r["label"]): r["n"] for r in sample.mapInPandas(count, "node int, label int, n long")
               .groupBy("node", "label").agg(F.sum("n").alias("n")).collect()}
-    return {
-        node: (MISSPELLED * BELIEF + counts.get((node, 1), 0)) / (
-            BELIEF + counts.get((node, 1), 0) + counts.get((node, 0), 0))
-        for node in {k[0] for k in counts}
-    }
+    sizes = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    chance = sizes.get(1, 0) / max(1, sizes.get(0, 0))
+    out = {}
+    for node in {k[0] for k in counts}:
+        good = counts.get((node, 0), 0)
+        bad = max(0.0, counts.get((node, 1), 0) - chance * good)
+        out[node] = (MISSPELLED * BELIEF + bad) / (BELIEF + bad + good)
+    return out
 
 
 def _quoted(text: str, word: str, window: int = 60) -> bool:
