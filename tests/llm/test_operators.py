@@ -255,6 +255,16 @@ def test_misspellings_count_for_words_with_inflections(spark):
     assert weights[0] > 0.9 and weights[1] > 0.9 > weights[2] > 0.5 and weights[3] == 0
 
 
+def test_a_term_is_quoted_only_if_every_use_is(spark):
+    # Made-up insults stand for real ones.
+    far = " and so on" * 10
+    tests = ['they wrote "zonkhead" there', f'they wrote "zonkhead" there{far} you zonkhead', "they wrote “zonkhead” there",
+             f'a zonkheadless word{far} they wrote "zonkhead" there', "you zonkhead"]
+    docs = spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string")
+    score = [r["score"] for r in sorted(toxicity.score_toxicity(docs, {"zonkhead\0": 0.9}, {}).collect())]
+    assert score[0] == score[2] == score[3] < 0.3 and score[1] == score[4] > 0.9
+
+
 @pytest.mark.parametrize("query, label, folds, fold, least", [
     (toxicity.toxic_documents, "toxic", 4, 2, 0.9), (quality_classifier.document_quality, "quality", 3, 1, 0.95)])
 def test_held_out_accuracy(spark, data_root, query, label, folds, fold, least):

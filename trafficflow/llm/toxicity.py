@@ -31,9 +31,16 @@ MISSPELLED, BELIEF = 0.6, 2.0
 END = "\0"
 
 
+def _words(lower: str) -> set[bytes]:
+    """The different words of a text in lower case; quotation marks separate words."""
+    for mark in QUOTES:
+        lower = lower.replace(mark, " ")
+    return set(tokens(lower))
+
+
 def _terms(text: str | None) -> set[str]:
     """Words, marked by an end sign, and word beginnings of a text."""
-    found = {w.decode("utf-8", "replace") for w in set(tokens((text or "").lower()))}
+    found = {w.decode("utf-8", "replace") for w in _words((text or "").lower())}
     return {w + END for w in found if len(w) >= STEM.start} | {w[:k] for w in found for k in STEM if len(w) >= k}
 
 
@@ -156,7 +163,7 @@ def learn_misspellings(sample: DataFrame, terms: dict[str, float]) -> dict[int,
         for batch in batches:
             seen = Counter()
             for text, label in zip(batch["text"], batch["label"]):
-                words = {w.decode("utf-8", "replace") for w in set(tokens((text or "").lower()))}
+                words = {w.decode("utf-8", "replace") for w in _words((text or "").lower())}
                 near = {m[0] for m in map(trie.match, words) if m and m[1]}
                 seen.update((node, int(label)) for node in near)
             yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["node", "label", "n"])
@@ -173,11 +180,22 @@ def learn_misspellings(sample: DataFrame, terms: dict[str, float]) -> dict[int,
     return out
 
 
+def _continues(letter: str) -> bool:
+    """Whether a character, or none, belongs to the word beside it."""
+    return letter.isalnum() if letter.isascii() else letter not in QUOTES
+
+
 def _quoted(text: str, word: str, window: int = 60) -> bool:
-    """Whether the text just before and just after the first use of ``word`` holds quotation marks."""
+    """Whether quotation marks stand just before and just after every use of ``word`` as a whole word."""
     at = text.find(word)
-    before, after = text[max(0, at - window):at], text[at + len(word):at + len(word) + window]
-    return any(q in before for q in QUOTES) and any(q in after for q in QUOTES)
+    while at >= 0:
+        end = at + len(word)
+        if not _continues(text[max(0, at - 1):at]) and not _continues(text[end:end + 1]):
+            before, after = text[max(0, at - window):at], text[end:end + window]
+            if not (any(q in before for q in QUOTES) and any(q in after for q in QUOTES)):
+                return False
+        at = text.find(word, end)
+    return True
 
 
 def score_toxicity(docs: DataFrame, terms: dict[str, float], misspelled: dict[int, float],
@@ -194,7 +212,7 @@ def score_toxicity(docs: DataFrame, terms: dict[str, float], misspelled: dict[in
             scores = []
             for text in batch["text"]:
                 lower = (text or "").lower()
-                found = set(tokens(lower))
+                found = _words(lower)
                 for word in found - harmless - bad.keys():
                     if weight := trie.weight(word.decode("utf-8", "replace"), misspelled):
                         bad[word] = weight
