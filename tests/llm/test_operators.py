@@ -255,6 +255,17 @@ def test_misspellings_count_for_words_with_inflections(spark):
     assert weights[0] > 0.9 and weights[1] > 0.9 > weights[2] > 0.5 and weights[3] == 0
 
 
+def test_misspellings_may_change_the_first_letter(spark):
+    # Made-up insults stand for real ones; "umbler" is an ordinary word here.
+    rows = [(f"harmless umbler {i}", 0) for i in range(100)]
+    rows += [(f"harmless zonkhead and bumbler {i}", 1) for i in range(60)]
+    sample = spark.createDataFrame(rows, "text string, label int")
+    terms = toxicity.learn_terms(sample)
+    trie, misspelled = toxicity.FuzzyTrie(terms), toxicity.learn_misspellings(sample, terms)
+    weights = [trie.weight(w, misspelled) for w in ("2onkhead", "xzonkhead", "onkhead", "bumb1er", "umbler", "xxonkhead")]
+    assert min(weights[:4]) > 0.5 and weights[4] < 0.05 and weights[5] == 0
+
+
 def test_a_term_is_quoted_only_if_every_use_is(spark):
     # Made-up insults stand for real ones.
     far = " and so on" * 10

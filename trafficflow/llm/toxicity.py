@@ -98,13 +98,18 @@ class FuzzyTrie:
         #: Weights of whole words and of word beginnings, by node; a node may be both.
         self.words: dict[int, float] = {}
         self.beginnings: dict[int, float] = {}
+        self.initials: dict[int, str] = {}
+        #: The node that a term shares with its inflections.
+        self.family: dict[int, int] = {}
         for term, weight in terms.items():
-            at = 0
+            path = [0]
             for letter in term.rstrip(END):
-                at = self.nodes[at].setdefault(letter, len(self.nodes))
-                if at == len(self.nodes):
+                path.append(self.nodes[path[-1]].setdefault(letter, len(self.nodes)))
+                if path[-1] == len(self.nodes):
                     self.nodes.append({})
+            at = path[-1]
             (self.words if term.endswith(END) else self.beginnings)[at] = weight
+            self.initials[at], self.family[at] = term[0], path[:STEM.start + 1][-1]
         self.next: dict[frozenset, dict[str, frozenset]] = {}
         self.start = self._with_skips({(0, 0)})
 
@@ -123,14 +128,13 @@ class FuzzyTrie:
         return self._with_skips(out)
 
     def match(self, word: str) -> tuple[int, int] | None:
-        """The end node of the term that ``word`` is, begins with or misspells, and the edits; None if none.
+        """The end node of the term that ``word`` is, begins with or misspells, and how; None if none.
 
-        The first letter must be right, which keeps ordinary words apart from terms.
+        The second number is 0 for the term itself, 1 for a misspelling and 2 for one
+        that begins with another letter, which ordinary words do more often.
         """
-        if word[:1] not in self.nodes[0]:
-            return None
-        state = frozenset({(self.nodes[0][word[0]], 0)})
-        for letter in word[1:]:
+        state = self.start
+        for letter in word:
             after = self.next.setdefault(state, {})
             if letter not in after:
                 after[letter] = self._step(state, letter)
@@ -140,23 +144,25 @@ class FuzzyTrie:
             for node, edits in state:
                 if edits == 0 and node in self.beginnings:
                     return node, 0
-        return min(((n, e) for n, e in state if n in self.words), key=lambda s: (s[1], s[0]), default=None)
+        found = ((n, e + (e and self.initials[n] != word[0])) for n, e in state if n in self.words)
+        return min(found, key=lambda s: (s[1], s[0]), default=None)
 
-    def weight(self, word: str, misspelled: dict[int, float]) -> float:
-        """How surely ``word`` marks an abusive text; ``misspelled`` has what is known of misspellings, by node."""
+    def weight(self, word: str, misspelled: dict[tuple[int, int], float]) -> float:
+        """How surely ``word`` marks an abusive text; ``misspelled`` has what is known of misspellings."""
         found = self.match(word)
         if found is None:
             return 0.0
-        node, edits = found
-        if edits:
-            return misspelled.get(node, MISSPELLED) * self.words[node]
+        node, how = found
+        if how:
+            return misspelled.get((self.family[node], how), MISSPELLED) * self.words[node]
         return self.beginnings.get(node) or self.words[node]
 
 
-def learn_misspellings(sample: DataFrame, terms: dict[str, float]) -> dict[int, float]:
-    """Per term, by its trie node: how surely words one edit away from it mark abusive texts.
+def learn_misspellings(sample: DataFrame, terms: dict[str, float]) -> dict[tuple[int, int], float]:
+    """Per family of terms, by its trie node: how surely words one edit away mark abusive texts.
 
-    As many abusive texts as chance would bring beside the harmless ones don't count.
+    Misspellings that begin with another letter are judged apart from the others. As
+    many abusive texts as chance would bring beside the harmless ones don't count.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie = FuzzyTrie(terms)
@@ -164,19 +170,20 @@ def learn_misspellings(sample: DataFrame, terms: dict[str, float]) -> dict[int,
             seen = Counter()
             for text, label in zip(batch["text"], batch["label"]):
                 words = {w.decode("utf-8", "replace") for w in _words((text or "").lower())}
-                near = {m[0] for m in map(trie.match, words) if m and m[1]}
-                seen.update((node, int(label)) for node in near)
-            yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["node", "label", "n"])
+                near = {(trie.family[m[0]], m[1]) for m in map(trie.match, words) if m and m[1]}
+                seen.update((*m, int(label)) for m in near)
+            yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["node", "how", "label", "n"])
 
-    counts = {(r["node"], r["label"]): r["n"] for r in sample.mapInPandas(count, "node int, label int, n long")
-              .groupBy("node", "label").agg(F.sum("n").alias("n")).collect()}
+    counts = {((r["node"], r["how"]), r["label"]): r["n"]
+              for r in sample.mapInPandas(count, "node int, how int, label int, n long")
+              .groupBy("node", "how", "label").agg(F.sum("n").alias("n")).collect()}
     sizes = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     chance = sizes.get(1, 0) / max(1, sizes.get(0, 0))
     out = {}
-    for node in {k[0] for k in counts}:
-        good = counts.get((node, 0), 0)
-        bad = max(0.0, counts.get((node, 1), 0) - chance * good)
-        out[node] = (MISSPELLED * BELIEF + bad) / (BELIEF + bad + good)
+    for family in {k[0] for k in counts}:
+        good = counts.get((family, 0), 0)
+        bad = max(0.0, counts.get((family, 1), 0) - chance * good)
+        out[family] = (MISSPELLED * BELIEF + bad) / (BELIEF + bad + good)
     return out
 
 
