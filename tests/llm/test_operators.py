@@ -230,6 +230,17 @@ def test_pattern_spans_match_the_rules_and_the_grammar_finds_unannounced_keys(sp
     assert got[901] == got[902] == got[903] == got[905] == []
 
 
+def test_grammars_learn_from_rare_credentials_of_all_documents(spark):
+    # Made-up credentials: random characters in a usual format.
+    rare = F.when(F.col("id") % 1000 == 0, F.concat(F.lit(" "), F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 40)))
+    docs = spark.range(40_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("some ordinary words"), F.coalesce(rare, F.lit(""))).alias("text"))
+    learned = secrets.learn_grammars(docs)
+    assert len(learned["grammars"]) == 1
+    # Of "some ordinary words", 13 letters are not a to f.
+    assert learned["rates"]["g"] == pytest.approx(40_000 * 13 / (40_000 * 19 + 40 * 41))
+
+
 def test_toxicity_knows_terms_misspellings_and_quotations(spark):
     # Made-up insults stand for real ones.
     rng = random.Random(9)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficflow.llm.common import table
+from trafficflow.llm.common import staged, table
 
 #: Keyword and value, access keys, and long hexadecimal strings, with the shortest length that counts.
 PATTERNS = (
@@ -29,8 +29,9 @@ PATTERNS = (
     ("access", re.compile(r"AKIA[A-Z0-9]{16,}"), 0, 20),
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 )
-#: Tokens long enough to be scored.
-_LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Characters of tokens, and tokens long enough to be scored.
+_SCORED = re.compile(r"[A-Za-z0-9+/_=-]")
+_LONG = re.compile(_SCORED.pattern + "{16,}")
 LEARNED = "learned"
 STOP = "$"
 #: Character classes of the grammar: digits, hexadecimal and other letters by case; other characters stand for themselves.
@@ -139,32 +140,32 @@ def _plain_score(string: str, rates: dict[str, float]) -> float:
     return sum(math.log(rates.get(x, 1e-4)) for x in classes) / max(1, len(classes))
 
 
-def learn_grammars(docs: DataFrame, most_docs: int = 20_000, most_strings: int = 1000, longest: int = 80) -> dict:
-    """A grammar for each kind of credential in a bounded sample of documents, and the class rates of plain text.
+def learn_grammars(docs: DataFrame, most_strings: int = 1000, longest: int = 80) -> dict:
+    """A grammar for each kind of credential, and the class rates of plain text, from all documents.
 
-    About ``most_docs`` documents, chosen by a hash of their id, are searched with
-    the patterns; up to ``most_strings`` different credentials of a kind, cut at
-    ``longest`` characters, are learned from. Scoring later covers all documents.
+    The patterns search every text once. Up to ``most_strings`` different credentials
+    of a kind, chosen by hash and cut at ``longest`` characters, are learned from; fewer
+    than 20 in all documents are too few for a grammar.
     """
-    share = int(min(1.0, most_docs / max(1, docs.count())) * 1_000_000)
-    sample = docs.where(F.pmod(F.xxhash64(F.lit("secrets"), "doc_id"), F.lit(1_000_000)) < share).select("text")
-
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, plain = set(), Counter()
+            found, letters = set(), Counter()
             for text in batch["text"]:
                 text = text or ""
-                plain.update(text[:2000].translate(_CLASSES))
+                letters.update(text)
                 for start, kind, end in base_spans(text):
                     pattern, group = PATTERNS[kind][1:3]
                     found.add((PATTERNS[kind][0], pattern.match(text, start, end)[group][:longest], 1))
+            plain = Counter()
+            for letter, n in letters.items():
+                plain[letter.translate(_CLASSES) if _SCORED.match(letter) else ""] += n
             rows = [*found, *(("", letter, n) for letter, n in plain.items())]
             yield pd.DataFrame(rows, columns=["kind", "string", "n"])
 
-    rows = sample.mapInPandas(collect, "kind string, string string, n long").groupBy("kind", "string").agg(
-        F.sum("n").alias("n"))
-    total = {r["string"]: r["n"] for r in rows.where("kind = ''").orderBy(F.desc("n"), "string").limit(500).collect()}
-    rates = {k: n / sum(total.values()) for k, n in total.items()}
+    rows = staged(docs.select("text").mapInPandas(collect, "kind string, string string, n long").groupBy(
+        "kind", "string").agg(F.sum("n").alias("n")), "secrets-learned")
+    total = {r["string"]: r["n"] for r in rows.where("kind = ''").collect()}
+    rates = {k: n / sum(total.values()) for k, n in total.items() if n}
     grammars = []
     for kind, *_ in PATTERNS:
         chosen = rows.where(F.col("kind") == kind).orderBy(F.xxhash64("string"), "string").limit(most_strings)
