@@ -241,6 +241,18 @@ def test_grammars_learn_from_rare_credentials_of_all_documents(spark):
     assert learned["rates"]["g"] == pytest.approx(40_000 * 13 / (40_000 * 19 + 40 * 41))
 
 
+def test_keys_without_digits_are_found(spark):
+    # Made-up credentials: random characters in a usual format.
+    rng = random.Random(3)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    rows = [(i, "some ordinary words " * 20 + "token = " + "".join(rng.choices(letters + "0123456789", k=20))) for i in range(300)]
+    rows += [(900, "id " + "".join(rng.choices(letters, k=20)) + " here"), (901, "an extraordinarilylongword here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in secrets.find_secrets(
+        docs, secrets.learn_grammars(docs)).collect()}
+    assert got[900] == [("learned", 3, 23)] and got[901] == []
+
+
 def test_toxicity_knows_terms_misspellings_and_quotations(spark):
     # Made-up insults stand for real ones.
     rng = random.Random(9)

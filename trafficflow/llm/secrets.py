@@ -192,7 +192,7 @@ def find_secrets(docs: DataFrame, learned: dict) -> DataFrame:
                 taken = [(s, e) for s, _, e in spans]
                 for m in _LONG.finditer(text):
                     token = m[0]
-                    if token.isalpha() or any(s < m.end() and m.start() < e for s, e in taken):
+                    if any(s < m.end() and m.start() < e for s, e in taken):
                         continue
                     plain = _plain_score(token, learned["rates"])
                     if any(g.explains(token, plain) for g in learned["grammars"]):
