@@ -88,6 +88,14 @@ def test_mix_reaches_targets_and_never_takes_more_than_twice(docs, texts):
     assert sum(t for _, t in taken) == pytest.approx(1.5 * sum(words.values()))
 
 
+def test_sources_smaller_than_a_block_reach_their_targets(spark):
+    rows = [(i, "word " * 100, "large") for i in range(100)] + [(1000 + i, "word " * 10, f"small {i}") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, shards=2, blocks_per_shard=4).collect()
+    small = [r for r in mixed if r["doc_id"] >= 1000]
+    assert all(r["taken"] == round(r["target"]) > 0 for r in small)
+
+
 def test_targets_stop_at_twice_the_size_and_pass_on_the_rest(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 0)], "source string, source_size long")
     target = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}

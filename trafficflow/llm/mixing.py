@@ -87,7 +87,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, shards: int = 64, blocks_per_sh
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = staged(source_targets(sizes), "mix-targets")
     blocks = block_quotas(targets, shards, blocks_per_shard).groupBy("number").agg(F.sum("blocks").alias("blocks"))
-    words = F.round(F.coalesce("blocks", F.lit(0)) * F.col("wanted") / (shards * blocks_per_shard))
+    words = F.round("target")
     plan = staged(
         targets.join(blocks, "number", "left").join(
             sizes.select(F.col("source").alias("of"), "n"), F.col("source").eqNullSafe(F.col("of")))
