@@ -96,6 +96,19 @@ def test_sources_smaller_than_a_block_reach_their_targets(spark):
     assert all(r["taken"] == round(r["target"]) > 0 for r in small)
 
 
+def test_every_shard_holds_its_quota_of_a_source(spark):
+    docs = spark.range(800).selectExpr("id AS doc_id", "repeat('word ', 10) AS text", "concat('s', id % 2) AS source")
+    mixed = mixing.mix_sources(docs, shards=4, blocks_per_shard=50).collect()
+    assert all(bool(r["shards"]) == (r["taken"] > 0) for r in mixed)
+    for source in (0, 1):
+        of = [r for r in mixed if r["doc_id"] % 2 == source]
+        share = sum(r["taken"] for r in of) / 4
+        for shard in range(4):
+            inside = sum(r["taken"] for r in of if r["shards"] == [shard])
+            touching = sum(r["taken"] for r in of if shard in r["shards"])
+            assert inside - 50 <= share <= touching + 50
+
+
 def test_targets_stop_at_twice_the_size_and_pass_on_the_rest(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 0)], "source string, source_size long")
     target = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}

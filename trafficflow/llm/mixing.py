@@ -1,11 +1,12 @@
-"""Mixes sources to target weights with blocks of equal token counts.
+"""Mixes sources to target weights with quotas of blocks for every output shard.
 
-The mix is cut into blocks of equally many words. Highest quotients (the
+The mix is cut into blocks of about equally many words. Highest quotients (the
 Sainte-Lague rule) award the blocks to sources one by one, in proportion to
 their targets; every run of awards fills one output shard, so each shard holds
-an integer quota of every source and mirrors the whole. A source's blocks are
-then taken from its documents in a seeded random order, starting over once all
-of them are used.
+an integer quota of every source and mirrors the whole. A source's target is
+spread evenly over its blocks, so every source reaches it, however small. The words
+are taken from its documents in a seeded random order, starting over once all of
+them are used.
 """
 
 from __future__ import annotations
@@ -70,12 +71,21 @@ def block_quotas(targets: DataFrame, shards: int = 64, blocks_per_shard: int = 1
     )
 
 
+def shard_parts(quotas: DataFrame) -> DataFrame:
+    """Which share of a source's words lies in which shard: ``number, parts`` (``from, upto, shard``)."""
+    own = W.partitionBy("number")
+    upto, every = F.sum("blocks").over(own.orderBy("shard")), F.sum("blocks").over(own)
+    part = F.struct(((upto - F.col("blocks")) / every).alias("from"), (upto / every).alias("upto"), "shard")
+    return quotas.select("number", part.alias("part")).groupBy("number").agg(
+        F.sort_array(F.collect_list("part")).alias("parts"))
+
+
 def mix_sources(docs: DataFrame, seed: int = 17, shards: int = 64, blocks_per_shard: int = 1024) -> DataFrame:
     """How many words of every row of ``docs`` (``doc_id, text, source``) the mix takes.
 
-    Returns ``doc_id, size, source_size, target, taken``. A document is taken
-    whole once or twice or not at all, except the one at which a source's last
-    block ends. Null texts have no words, a null source is a source of its own,
+    Returns ``doc_id, size, source_size, target, taken, shards``; ``shards`` are those
+    that the words taken fall into. A document is taken whole once or twice or not at
+    all, except the one at which a source reaches its target. Null texts have no words, a null source is a source of its own,
     repeated rows count separately, an empty table gives an empty result and
     other columns are ignored. The same rows and seed give the same mix.
     """
@@ -86,22 +96,34 @@ def mix_sources(docs: DataFrame, seed: int = 17, shards: int = 64, blocks_per_sh
     ), "mix-rows")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = staged(source_targets(sizes), "mix-targets")
-    blocks = block_quotas(targets, shards, blocks_per_shard).groupBy("number").agg(F.sum("blocks").alias("blocks"))
-    words = F.round("target")
+    cut = F.round("target").cast("long").alias("cut")
+    parts = shard_parts(block_quotas(targets, shards, blocks_per_shard))
+    # A source too small for a block lies in one shard.
+    whole = F.array(F.struct(F.lit(0.0).alias("from"), F.lit(1.0).alias("upto"), F.pmod(
+        F.col("number"), F.lit(shards)).cast("int").alias("shard")))
     plan = staged(
-        targets.join(blocks, "number", "left").join(
+        targets.join(parts, "number", "left").join(
             sizes.select(F.col("source").alias("of"), "n"), F.col("source").eqNullSafe(F.col("of")))
-        .select(F.col("source").alias("of"), "number", "source_size", "target", "n", words.cast("long").alias("cut")),
+        .select(F.col("source").alias("of"), "number", "source_size", "target", "n", cut,
+                F.coalesce("parts", whole).alias("parts")),
         "mix-plan",
     )
-    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of", "source")
+    rows = rows.join(plan.drop("parts"), F.col("source").eqNullSafe(F.col("of"))).drop("of", "source")
     rows = with_offsets(rows, "number", "n", "spread", ["spread", "size"], "size", "start")
 
     def reached(cut):
         return F.greatest(F.lit(0), F.least(F.col("size"), cut - F.col("start")))
 
-    taken = reached(F.col("cut")) + reached(F.col("cut") - F.col("source_size"))
-    return rows.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    def fallen(start, words):
+        over = F.filter("parts", lambda p: (words > 0) & (F.round(p["from"] * F.col("cut")) < start + words) & (
+            F.round(p["upto"] * F.col("cut")) > start))
+        return F.transform(over, lambda p: p["shard"])
+
+    rows = rows.withColumn("once", reached(F.col("cut"))).withColumn(
+        "again", reached(F.col("cut") - F.col("source_size"))).join(plan.select("number", "parts"), "number")
+    into = F.array_union(fallen(F.col("start"), F.col("once")), fallen(F.col("source_size") + F.col("start"), F.col("again")))
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("once") + F.col("again")).cast("long").alias("taken"),
+                       F.sort_array(into).alias("shards"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
