@@ -235,6 +235,15 @@ def test_cutoffs_reject_few_good_documents(spark):
     assert quality_rules.risk_controlled_cutoffs(measured.limit(50)).count() == 0  # too few to prove anything
 
 
+@pytest.mark.parametrize("symbols, cutoff", [(1, 0.02), (2, 0.02), (3, 0.04), (14, 0.14), (15, 0.16)])
+def test_cutoffs_are_the_strictest_that_good_documents_keep(spark, symbols, cutoff):
+    # A share of symbols in 100 words: the strictest cutoff it does not exceed.
+    assert cutoff == min(c for c in quality_rules.CUTOFFS if symbols / 100 <= c)
+    text = "word " * (100 - symbols) + "# " * symbols
+    good = spark.range(2000).select(F.lit("en").alias("lang"), F.lit(text).alias("text"))
+    assert quality_rules.risk_controlled_cutoffs(quality_rules.measure(good)).first()["cutoffs"]["symbols"] == cutoff
+
+
 def test_pattern_spans_match_the_rules_and_the_grammar_finds_unannounced_keys(spark):
     # Made-up credentials: random characters in the usual formats.
     rng = random.Random(5)

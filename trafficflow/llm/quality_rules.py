@@ -119,9 +119,9 @@ def risk_controlled_cutoffs(good: DataFrame, risk: float = 0.04, error: float =
     """
     shares = _shares()
     # The first cutoff that a value exceeds, counted from the loosest: stricter ones reject it too.
+    cutoffs = F.array(*[F.lit(c) for c in CUTOFFS])
     exceeded = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("rule"), F.greatest(F.lit(0), F.floor(F.lit(len(CUTOFFS)) - v * 50) + F.when(
-            v * 50 == F.floor(v * 50), 1).otherwise(0)).cast("int").alias("step"))
+        F.struct(F.lit(name).alias("rule"), _once(v, lambda x: F.size(F.filter(cutoffs, lambda c: x <= c))).alias("step"))
         for name, v in shares.items()
     ]))
     stratum = F.coalesce("lang", F.lit("")).alias("stratum")
@@ -137,7 +137,7 @@ def risk_controlled_cutoffs(good: DataFrame, risk: float = 0.04, error: float =
     proven = F.transform(rejected, lambda k: F.when(k < F.col("n") * share, _binomial_tail(
         k, F.col("n"), share) <= level).otherwise(False))
     first_failure = F.coalesce(F.nullif(F.array_position(proven, F.lit(False)), F.lit(0)), F.lit(len(CUTOFFS) + 1))
-    cutoff = F.get(F.array(*[F.lit(c) for c in CUTOFFS]), (first_failure - 2).cast("int"))
+    cutoff = F.get(cutoffs, (first_failure - 2).cast("int"))
     return (
         counts.select("stratum", "rule", cutoff.alias("cutoff")).where("cutoff IS NOT NULL")
         .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
