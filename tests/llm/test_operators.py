@@ -364,3 +364,14 @@ def test_null_ids_and_repeated_rows_do_no_harm(spark, docs, labels):
     ]
     assert [r.count() for r in results] == [n] * len(results)
     assert quality_rules.good_documents(odd, labels).columns == docs.columns
+
+
+def test_toxicity_needs_no_frequent_terms(spark):
+    few = spark.createDataFrame([("some words", 0), ("other words", 1), (None, 1), ("", 1)], "text string, label int")
+    rare = spark.createDataFrame([(None, 0)] * 30 + [(None, 1)] * 20, "text string, label int")
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    for sample in (few, rare, few.limit(0)):
+        terms = toxicity.learn_terms(sample)
+        assert terms == {}
+        scores = toxicity.score_toxicity(docs, terms, toxicity.learn_misspellings(sample, terms)).collect()
+        assert [r["score"] for r in scores] == [0.02] * 2 or max(abs(r["score"] - 0.02) for r in scores) < 1e-9

@@ -24,15 +24,15 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` once as Parquet in the cluster's shared folder and read it back.
 
     Later steps then reread a compact table instead of recomputing it, and an
-    executor that is lost takes nothing with it.
+    executor that is lost takes nothing with it. ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     path = shared_path(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _written[table] = path
     return table

@@ -44,14 +44,15 @@ def _terms(text: str | None) -> set[str]:
     return {w + END for w in found if len(w) >= STEM.start} | {w[:k] for w in found for k in STEM if len(w) >= k}
 
 
-def learn_terms(sample: DataFrame, most: int = 2000) -> dict[str, float]:
+def learn_terms(sample: DataFrame) -> dict[str, float]:
     """Terms of abusive texts with the share of their documents that are abusive.
 
     ``sample`` has ``text`` and ``label``. A term must occur in so many abusive
     documents that chance would explain less than one such term in all. Of terms
     that begin alike, the longest of those in equally many documents stays; longer
     beginnings in fewer documents are covered by it. Whole words stay beside their
-    beginning, as only they tell what a misspelling is.
+    beginning, as only they tell what a misspelling is. There are no terms if one of the
+    labels is missing or no word is frequent enough. The sample bounds their number.
     """
     def count(only: dict | None):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -59,7 +60,7 @@ def learn_terms(sample: DataFrame, most: int = 2000) -> dict[str, float]:
                 found = Counter()
                 for text in batch["text"]:
                     found.update(_terms(text) if only is None else only.keys() & _terms(text))
-                yield pd.DataFrame({"term": list(found), "n": list(found.values())})
+                yield pd.DataFrame(list(found.items()), columns=["term", "n"])
         return run
 
     sizes = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
@@ -70,17 +71,17 @@ def learn_terms(sample: DataFrame, most: int = 2000) -> dict[str, float]:
     least = max(3, math.ceil(math.log(1e6) / math.log((bad + good) / bad) * 0.9))
     in_bad = sample.where("label = 1").select("text").distinct().mapInPandas(count(None), "term string, n long")
     often = in_bad.groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    counts = {r["term"]: r["n"] for r in often.orderBy(F.desc("n"), "term").limit(20 * most).collect()}
+    counts = {r["term"]: r["n"] for r in often.collect()}
     in_good = sample.where("label = 0").select("text").mapInPandas(count(counts), "term string, n long")
     other = {r["term"]: r["n"] for r in in_good.groupBy("term").agg(F.sum("n").alias("n")).collect()}
     sure = {t: n / (n + other.get(t, 0) + 0.5) for t, n in counts.items() if other.get(t, 0) * 2 <= n}
     kept: dict[str, float] = {}
+    longer: set[tuple[str, int]] = set()  # every beginning of a kept term, with the term's count
     for term in sorted(sure, key=lambda t: (-counts[t], -len(t), t)):
-        same = any(k.startswith(term.rstrip(END)) and counts[k] == counts[term] for k in kept)
-        if not same and not any(term.startswith(k) for k in kept):
+        beginnings = [term[:k] for k in range(1, len(term) + 1)]
+        if (term.rstrip(END), counts[term]) not in longer and not any(b in kept for b in beginnings):
             kept[term] = sure[term]
-        if len(kept) == most:
-            break
+            longer.update((b, counts[term]) for b in beginnings)
     words = {t: w for t, w in sure.items() if t.endswith(END) and any(t[:k] in kept for k in STEM)}
     return kept | words
 
