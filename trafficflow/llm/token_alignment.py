@@ -19,7 +19,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -121,49 +120,60 @@ class Aligner:
         self.pair, self.remember, self.held = pair, remember, 0
         #: By stretch: its groups, the numbers of its links and its tokens of both kinds; None if a tokenizer alters it.
         self.known: dict[str, tuple[str, bytes, int, int] | None] = {}
+        a, b = (list(map(str, range(len(x)))) for x in (pair.bytes_a, pair.bytes_b))
+        #: Ids as text with what follows them: inside a group, then at the end of its tokens of one kind.
+        self.names = [x + end for ids, ends in ((a, ",|"), (b, ",;")) for end in ends for x in ids]
 
     def learn(self, stretches: list[str]) -> None:
-        pair = self.pair
-        a = [pair.encode_a(s) for s in stretches]
-        b = pair.encode_b.encode([s[1:] for s in stretches], num_threads=1)
-        b = [pair.last_space if s == " " else ids for s, ids in zip(stretches, b)]
-        kept = []
-        for i, s in enumerate(stretches):
-            raw = s.encode("utf-8", "surrogatepass")
-            same = all(b"".join([names[t] for t in ids]) == raw for names, ids in ((pair.bytes_a, a[i]), (pair.bytes_b, b[i])))
-            kept += [i] if same else []
-            self.known[s] = None
-        flat_a, flat_b = (np.fromiter(chain.from_iterable(x[i] for i in kept), dtype=np.int64) for x in (a, b))
-        ends_a, ends_b = np.cumsum(pair.length_a[flat_a]), np.cumsum(pair.length_b[flat_b])
+        """Align stretches as one text; all but the last have to end with a visible character."""
+        pair, text = self.pair, "".join(stretches)
+        a = np.array(pair.encode_a(text), dtype=np.int64)
+        b = np.array(pair.encode_b.encode(text[1:]) if text != " " else pair.last_space, dtype=np.int64)
+        if b"".join([pair.bytes_b[i] for i in b]) != text.encode("utf-8", "replace"):
+            if len(stretches) == 1:
+                self.known[text] = None
+            else:
+                self.learn(stretches[:len(stretches) // 2])
+                self.learn(stretches[len(stretches) // 2:])
+            return
+        ends_a, ends_b = np.cumsum(pair.length_a[a]), np.cumsum(pair.length_b[b])
         at_a, at_b = merge_ends(ends_a, ends_b)
-        numbers = pair.number(flat_a[at_a], flat_b[at_b]).astype("<i4")
-        text_a, text_b = (list(map(str, x.tolist())) for x in (flat_a, flat_b))
-        groups, i, j = [], 0, 0
-        for i_end, j_end in zip((at_a + 1).tolist(), (at_b + 1).tolist()):
-            groups.append(f"{','.join(text_a[i:i_end])}|{','.join(text_b[j:j_end])}")
-            i, j = i_end, j_end
-        last = np.searchsorted(at_a, np.cumsum([len(a[i]) for i in kept], dtype=np.int64) - 1).tolist()
-        begin = 0
-        for i, end in zip(kept, last):
-            self.known[stretches[i]] = (
-                ";".join(groups[begin:end + 1]), numbers[begin:end + 1].tobytes(), len(a[i]), len(b[i]))
-            begin = end + 1
-
-    def align(self, text: str | None) -> tuple[str, bytes, int, int]:
-        """The groups of a text, the numbers of its links and its numbers of tokens; nothing if a tokenizer alters it."""
-        stretches = STRETCH.findall(f" {text}") if text else []
-        new = set(stretches) - self.known.keys()
-        if (more := sum(map(len, new)) + 40 * len(new)) + self.held > self.remember:
+        numbers = pair.number(a[at_a], b[at_b]).astype("<i4").tobytes()
+        size_a, size_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)  # tokens of each group
+        merged = np.empty(len(a) + len(b), dtype=np.int64)
+        last_a, last_b = (np.zeros(len(x), dtype=np.int64) for x in (a, b))
+        last_a[at_a], last_b[at_b] = len(pair.bytes_a), len(pair.bytes_b)
+        merged[np.arange(len(a)) + np.repeat(at_b + 1 - size_b, size_a)] = a + last_a
+        merged[np.arange(len(b)) + np.repeat(at_a + 1, size_b)] = b + last_b + 2 * len(pair.bytes_a)
+        names = [self.names[i] for i in merged.tolist()]
+        ends = np.cumsum([len(s.encode()) for s in stretches])
+        stops = zip(stretches, *(np.searchsorted(x, ends).tolist() for x in (ends_a, ends_b, ends_a[at_a])))
+        i = j = k = 0
+        for stretch, i_end, j_end, k_end in stops:
+            i_end, j_end, k_end = i_end + 1, j_end + 1, k_end + 1
+            self.known[stretch] = ("".join(names[i + j:i_end + j_end]), numbers[4 * k:4 * k_end], i_end - i, j_end - j)
+            i, j, k = i_end, j_end, k_end
+
+    def align(self, texts: list[str | None]) -> Iterator[tuple[str, bytes, int, int]]:
+        """The groups of each text, the numbers of its links and its numbers of tokens; nothing if a tokenizer alters it."""
+        parted = [STRETCH.findall(f" {text}") if text else [] for text in texts]
+        new = {s for stretches in parted for s in stretches if s not in self.known}
+        self.held += sum(map(len, new)) + 40 * len(new)
+        if self.held > self.remember:
             self.known.clear()
-            self.held, new = 0, set(stretches)
-        if new:
-            self.held += more
-            self.learn(list(new))
-        found = [self.known[s] for s in stretches]
-        if not found or None in found:
-            return "", b"", 0, 0
-        groups, links, n_a, n_b = zip(*found)
-        return ";".join(groups), b"".join(links), sum(n_a), sum(n_b)
+            new = {s for stretches in parted for s in stretches}
+            self.held = sum(map(len, new)) + 40 * len(new)
+        if whole := [s for s in new if not s[-1].isspace()]:
+            self.learn(whole)
+        for stretch in new - set(whole):
+            self.learn([stretch])
+        for stretches in parted:
+            found = [self.known[s] for s in stretches]
+            if not found or None in found:
+                yield "", b"", 0, 0
+            else:
+                groups, links, n_a, n_b = zip(*found)
+                yield "".join(groups)[:-1], b"".join(links), sum(n_a), sum(n_b)
 
 
 def align_tokens(docs: DataFrame, first: bytes, second: bytes, with_groups: bool = False) -> DataFrame:
@@ -177,10 +187,10 @@ def align_tokens(docs: DataFrame, first: bytes, second: bytes, with_groups: bool
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(TokenPair(first, second))
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part, rows = batch.iloc[at:at + 200], []
-                for text in part["text"]:
-                    groups, links, n_a, n_b = aligner.align(text)
+            letters = batch["text"].str.len().fillna(0).cumsum() // 1_000_000
+            for _, part in batch.groupby(letters):
+                rows = []
+                for groups, links, n_a, n_b in aligner.align(part["text"].tolist()):
                     digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
                     rows.append((n_a, n_b, digest, links, *[groups] * with_groups))
                 names = ["n_a", "n_b", "groups_sha256", "links", *["groups"] * with_groups]
