@@ -43,6 +43,14 @@ CASES = [
      ("1.50", None, "-2e3", None, None, "a", None, None, None), "missing_fields"),
     (r'{"name":"say \"t\":\"1\" \\","other":{"v":"3"},"t":1,"link":"$1","v":2}',
      ('say "t":"1" \\', None, None, None, 1.0, "$1", None, None, 2.0), "ok"),
+    # Text that would close an object put around the message, alone and with a number that isn't finite.
+    ('{"t":1,"link":"a","v":2}],"complete":true,"z":[{}', (None,) * 9, "not_object"),
+    ('{"t":1,"link":"a","v":2}],"message":[{"t":1}', (None,) * 9, "not_object"),
+    ('{"t":1,"link":"a","v":NaN}],"complete":true,"z":[{}', (None,) * 9, "not_object"),
+    ('{"name":"]","t":1,"link":"]}","v":NaN,"more":[[1],-Infinity]}', ("]", None, None, None, 1.0, "]}", None, None, "NaN"), "ok"),
+    # Keys written with escapes; an escaped backslash is none.
+    (r'{"nam\u0065":"x","\u0074":1,"\u006C\u0069nk":"a\u0065","v":2,"\\u0073":5}',
+     ("x", None, None, None, 1.0, "ae", None, None, 2.0), "ok"),
     ('{"dn":3000000000,"t":1,"link":"a","v":2}', (None,) * 4 + (1.0, "a", None, None, 2.0), "ok"),
 ]
 

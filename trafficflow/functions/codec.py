@@ -15,13 +15,7 @@ from pyspark.sql import types as T
 
 from trafficflow.schema import RECORD_FIELDS, TRAJECTORY_SCHEMA, subschema
 
-# A text value of a record key, and a JSON number where the key holds text. Both
-# only match real keys: inside a JSON string every quote follows a backslash.
-_TEXT_VALUE = r'("(?:' + "|".join(RECORD_FIELDS) + r')"\s*:\s*")'
-_NUMBER_AS_TEXT = (
-    r'("(?:' + "|".join(f.name for f in TRAJECTORY_SCHEMA.fields if isinstance(f.dataType, T.StringType))
-    + r')"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
-)
+# Precedes text values while a message is parsed, as other JSON values can't begin with it.
 _MARK = "="
 
 # Bytes, one character each, that belong to no well-formed UTF-8 sequence.
@@ -84,6 +78,53 @@ def _once(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _plain_keys(text: Column) -> Column:
+    """``text`` with the letters of the record's keys as themselves where JSON escapes stand for them."""
+    plain = text
+    for letter in sorted(set("".join(RECORD_FIELDS))):
+        plain = F.regexp_replace(plain, rf"(?<!\\)((?:\\\\)*)\\u00(?i:{ord(letter):02x})", f"$1{letter}")
+    return F.when(text.contains("\\u00"), plain).otherwise(text)
+
+
+def _text_fields(fields: T.StructType) -> list[str]:
+    return [f.name for f in fields.fields if isinstance(f.dataType, T.StringType)]
+
+
+def _unmarked(row: Column, fields: T.StructType) -> Column:
+    """The fields of a parsed row; text without a mark comes from another JSON type and is null."""
+    return F.struct(*[
+        F.when(row[f.name].startswith(_MARK), F.substring(row[f.name], 2, 2**31 - 1)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else row[f.name].alias(f.name) for f in fields.fields])
+
+
+def _decode_any(value: Column, fields: T.StructType) -> Column:
+    """The record of a message of any form.
+
+    The message is parsed inside an outer object whose last key is only reached if
+    nothing follows the message. A message that ends the outer object itself gives it
+    more keys. Numbers of text fields become marked text, digits as written. The patterns
+    only match real keys: inside a JSON string every quote follows a backslash.
+    """
+    text_value = r'("(?:' + "|".join(fields.names) + r')"\s*:\s*")'
+    marked = F.regexp_replace(_plain_keys(_as_text(value)), text_value, f"$1{_MARK}")
+    if texts := _text_fields(fields):
+        number = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
+        marked = F.regexp_replace(marked, rf'("(?:{"|".join(texts)})"\s*:\s*){number}', f'$1"{_MARK}$2"')
+    outer = T.StructType([T.StructField("message", T.ArrayType(fields)), T.StructField("complete", T.BooleanType())])
+
+    def one_object(text: Column) -> Column:
+        finite = F.regexp_replace(text, r"\b(NaN|Infinity|INF)\b", "0")  # json_object_keys knows no other numbers
+        keys = F.json_object_keys(finite) == F.array(F.lit("message"), F.lit("complete"))
+        return F.when(keys, F.from_json(text, outer, {"allowSingleQuotes": "false"}))
+
+    def record(parsed: Column) -> Column:
+        row = F.get(parsed["message"], F.lit(0))
+        return F.when(parsed["complete"] & (F.size(parsed["message"]) == 1) & row.isNotNull(), _unmarked(row, fields))
+
+    wrapped = F.concat(F.lit('{"message":['), marked, F.lit('],"complete":true}'))
+    return _once(_once(wrapped, one_object), record)
+
+
 def decode_values(value="value", fields: tuple[str, ...] | None = None) -> Column:
     """Struct of the decoded record fields for a ``value`` column.
 
@@ -92,32 +133,33 @@ def decode_values(value="value", fields: tuple[str, ...] | None = None) -> Colum
     one JSON object gives a null struct. Pass ``fields`` to parse only those keys;
     Spark cannot prune the fields of a ``from_json`` result on its own.
 
-    The reader alone would accept text after the object, turn any JSON value into
-    text and read text like "NaN" as a number. So the message is parsed inside an
-    outer object whose last key is only reached if nothing follows the message, and
-    text values carry a mark, which other JSON values lack and numbers cannot have.
+    The reader alone would accept text after the object, turn any JSON value into text
+    and read text like "NaN" as a number. So text values carry a mark while they are
+    parsed, and what is not plainly one flat object in usual spacing, with fields of
+    the right types, is parsed again by stricter and slower means.
     """
     schema = subschema(*fields) if fields else TRAJECTORY_SCHEMA
     col = F.col(value) if isinstance(value, str) else value
-    marked = F.regexp_replace(_as_text(col), _TEXT_VALUE, f"$1{_MARK}")
-    marked = F.regexp_replace(marked, _NUMBER_AS_TEXT, f'$1"{_MARK}$2"')
-    outer = T.StructType([
-        T.StructField("message", T.ArrayType(schema)),
-        T.StructField("complete", T.BooleanType()),
-    ])
-    parsed = F.from_json(
-        F.concat(F.lit('{"message":['), marked, F.lit('],"complete":true}')), outer, {"allowSingleQuotes": "false"})
-
-    def record(p: Column) -> Column:
-        row = p["message"][0]
-        values = [
-            F.when(row[f.name].startswith(_MARK), F.substring(row[f.name], 2, 2**31 - 1)).alias(f.name)
-            if isinstance(f.dataType, T.StringType) else row[f.name].alias(f.name)
-            for f in schema.fields
-        ]
-        return F.when(p["complete"] & (F.size(p["message"]) == 1) & row.isNotNull(), F.struct(*values))
-
-    return _once(parsed, record)
+    checked = T.StructType([*schema.fields, T.StructField("_malformed", T.StringType())])
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_malformed"}
+    marked = _as_text(col)
+    for name in _text_fields(schema):
+        for key in (f'"{name}":"', f'"{name}": "'):
+            marked = F.replace(marked, F.lit(key), F.lit(key + _MARK))
+
+    def flat(text: Column) -> Column:
+        plain = text.startswith("{") & (F.instr(text, "}") == F.length(text)) & (F.locate("{", text, 2) == 0)
+        for special in ("\\u00", 'NaN"', 'Infinity"', 'INF"'):
+            plain &= ~text.contains(special)
+        return F.when(plain, F.from_json(text, checked, options))
+
+    def record(row: Column) -> Column:
+        plain = row.isNotNull() & row["_malformed"].isNull()
+        for name in _text_fields(schema):
+            plain &= row[name].isNull() | row[name].startswith(_MARK)
+        return F.when(plain, _unmarked(row, schema)).otherwise(_decode_any(col, schema))
+
+    return _once(_once(marked, flat), record)
 
 
 def classify_message(value="value") -> Column:

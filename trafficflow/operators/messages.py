@@ -52,11 +52,12 @@ def late_message_report(messages: DataFrame, block: int = 1 << 20) -> DataFrame:
     levels so that no task holds a whole topic partition: offsets are cut
     into blocks of ``block``; the maximum of all earlier blocks comes from a
     window over one row per block, and the running maximum inside a block
-    from a window over that block only.
+    from a window over that block only. Both read the decoded times from a
+    checkpoint, so that every message is decoded once.
     """
     rec = messages.select(
         "partition", "offset", decode_values("value", ("t",))["t"].alias("t")
-    ).where(F.col("t").isNotNull() & ~F.isnan("t"))
+    ).where(F.col("t").isNotNull() & ~F.isnan("t")).checkpoint()
     rec = rec.withColumn("_blk", F.floor(F.col("offset") / F.lit(block)))
     per_block = rec.groupBy("partition", "_blk").agg(F.max("t").alias("_bmax"))
     before = per_block.select(
