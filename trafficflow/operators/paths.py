@@ -26,7 +26,7 @@ _COST_UNITS = 1_000_000
 
 
 def link_costs(traj: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per road link: start node, end node and its expected travel time."""
+    """One row per road link: its name, start node, end node and expected travel time."""
     observed = (
         link_traversals(traj, links)
         .where(F.col("travel_time").isNotNull())
@@ -34,6 +34,7 @@ def link_costs(traj: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.avg("travel_time").alias("_mean"))
     )
     return links.join(observed, "link", "left").select(
+        "link",
         F.col("start_node").alias("src"),
         F.col("end_node").alias("dst"),
         F.coalesce(F.col("_mean"), F.col("length") / F.col("free_flow_speed")).alias("cost"),

@@ -11,13 +11,14 @@ read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trafficflow import sources
 from trafficflow.operators import link_stats as ls
 from trafficflow.operators import messages as msg
 from trafficflow.operators import moving as mv
 from trafficflow.operators import network_use as use
-from trafficflow.operators import paths, quality, traversals, trips
+from trafficflow.operators import jams, paths, quality, signals, traversals, trip_times, trips
 from trafficflow.plans import store
 from trafficflow.session import run_dir
 
@@ -293,6 +294,30 @@ def compare_runs(spark, folder):
     return use.compare_runs(live, _traj(spark, folder), _links(spark, folder), 300.0)
 
 
+def traffic_jams(spark, folder):
+    return jams.traffic_jams(_traj(spark, folder), _links(spark, folder))
+
+
+def signal_cycle_delay(spark, folder):
+    return signals.signal_cycle_delay(_traj(spark, folder), _links(spark, folder), _nodes(spark, folder))
+
+
+def signal_timing_plan(spark, folder):
+    return signals.signal_timing_plan(_traj(spark, folder), _links(spark, folder), _nodes(spark, folder))
+
+
+def trip_time_model(spark, folder, cutoff=5400.0):
+    """Train and store the travel-time model, score the later trips and store the errors beside it."""
+    traj, links, out = _traj(spark, folder), _links(spark, folder), run_dir(spark, "trip-times")
+    trips_after = trip_times.later_trips(traj, links, cutoff)
+    if not trip_times.train(traj, links, f"{out}/model", cutoff):
+        return trips_after.select("name", "depart", "travel_time", F.lit(None).cast("double").alias("predicted"))
+    trip_times.predict(trips_after, f"{out}/model").write.parquet(f"{out}/trips")
+    scored = spark.read.parquet(f"{out}/trips")
+    trip_times.prediction_error(scored, spark, f"{out}/model").write.parquet(f"{out}/errors")
+    return scored.select("name", "depart", "travel_time", "predicted")
+
+
 # Quality -------------------------------------------------------------------------
 
 def validate_trajectories(spark, folder):

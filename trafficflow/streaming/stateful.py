@@ -131,6 +131,29 @@ def platoon_positions(messages: DataFrame) -> DataFrame:
     return latest.select("name", *[F.col(f"_p.{c}").alias(c) for c in ("t", "link", "x", "s", "v")])
 
 
+def arrival_times(messages: DataFrame, costs: DataFrame, links: DataFrame, paths: DataFrame) -> DataFrame:
+    """Expected arrival of each platoon, renewed at every road link that it enters.
+
+    The entry is the record of the platoon and link with the least t, then the least
+    (timestamp, partition, offset), so late and repeated messages end in the same
+    result; that record is the whole state. The rest of the trip takes the link's cost
+    (``costs``: link, cost) for the way still to go on it, then the least travel time
+    from its end (``paths``: orig, dest, cost). Unknown positions and destinations that
+    can't be reached give null.
+    """
+    rec = decode_stream(messages, keep=("timestamp", "partition", "offset")).where(
+        F.col("name").isNotNull() & (F.abs("t") < float("inf")))
+    entry = F.min(F.struct("t", "timestamp", "partition", "offset", "dest", "x"))
+    entered = rec.join(links.select("link"), "link").groupBy("name", "link").agg(entry.alias("_e"))
+    entered = entered.select("name", "link", "_e.t", "_e.dest", "_e.x")
+    roads = links.join(costs.select("link", F.col("cost").alias("_own")), "link").select("link", "length", "_own", "end_node")
+    rest = paths.select(F.col("orig").alias("end_node"), "dest", F.col("cost").alias("_rest"))
+    ahead = F.when(F.col("end_node") == F.col("dest"), F.lit(0.0)).otherwise(F.col("_rest"))
+    remaining = F.when(~F.isnan("x"), (1 - F.col("x") / F.col("length")) * F.col("_own") + ahead)
+    return entered.join(roads, "link").join(rest, ["end_node", "dest"], "left").select(
+        "name", "link", "t", "dest", remaining.alias("remaining_time"), (F.col("t") + remaining).alias("arrival"))
+
+
 SESSION_OUTPUT = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("session_start", T.DoubleType()),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficflow import sources
+from trafficflow.operators.paths import all_pairs_least_cost, link_costs
 from trafficflow.plans.keyed_table import KeyedTable
 from trafficflow.session import run_dir
 from trafficflow.streaming import consumer as C
@@ -158,6 +159,16 @@ def stream_platoon_positions(spark, folder):
                        "name string, t double, link string, x double, s double, v double")
 
 
+def stream_arrival_times(spark, folder):
+    """Table of expected arrivals, one row per platoon and road link, upserted by every micro-batch."""
+    links = sources.read_road_links(spark, sources.table_path(folder, "road_links"))
+    traj = sources.read_trajectories(spark, sources.table_path(folder, "trajectories"))
+    costs = link_costs(traj, links).checkpoint()
+    rows = S.arrival_times(_stream(spark, folder), costs, links, all_pairs_least_cost(costs))
+    return _upsert_job(spark, rows, "arrival-times", ("name", "link"),
+                       "name string, link string, t double, dest string, remaining_time double, arrival double")
+
+
 def stream_trip_sessions(spark, folder):
     """Activity sessions per platoon after the whole topic is consumed."""
     sessions = S.trip_sessions(_stream(spark, folder), 60.0)
