@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficflow.session import run_dir, stored
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node reachable from it, for the nodes of ``edges`` (a, b).
@@ -21,8 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def fingerprint(df: DataFrame):
         return df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
 
-    stars = edges.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
+    folder = run_dir(edges.sparkSession, "components")
+    stars = stored(edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), folder)
     before = None
     while (now := fingerprint(stars)) != before:
         before = now
@@ -32,6 +35,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         low = large.join(large.groupBy("u").agg(F.min("v").alias("m")), "u")
         ends = F.explode(F.array(F.struct(F.col("u").alias("u"), F.col("m").alias("v")),
                                  F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")
-        stars = low.select(ends).select("e.*").where(F.col("u") != F.col("v")).distinct().checkpoint()
+        stars = stored(low.select(ends).select("e.*").where(F.col("u") != F.col("v")).distinct(), folder)
     return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

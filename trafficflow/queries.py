@@ -18,7 +18,7 @@ from trafficflow.operators import link_stats as ls
 from trafficflow.operators import messages as msg
 from trafficflow.operators import moving as mv
 from trafficflow.operators import network_use as use
-from trafficflow.operators import jams, paths, quality, signals, traversals, trip_times, trips
+from trafficflow.operators import jams, maps, paths, patterns, quality, signals, traversals, trip_times, trips
 from trafficflow.plans import store
 from trafficflow.session import run_dir
 
@@ -306,6 +306,26 @@ def signal_timing_plan(spark, folder):
     return signals.signal_timing_plan(_traj(spark, folder), _links(spark, folder), _nodes(spark, folder))
 
 
+def link_speed_map_tiles(spark, folder):
+    return maps.link_speed_map_tiles(_traj(spark, folder), _links(spark, folder), _nodes(spark, folder))
+
+
+def platoon_map_positions(spark, folder):
+    return maps.platoon_map_positions(_traj(spark, folder), _links(spark, folder), _nodes(spark, folder))
+
+
+def platoon_convoys(spark, folder):
+    return patterns.platoon_convoys(_traj(spark, folder), _links(spark, folder))
+
+
+def frequent_route_parts(spark, folder):
+    return patterns.frequent_route_parts(_traj(spark, folder), _links(spark, folder))
+
+
+def link_speed_shifts(spark, folder):
+    return patterns.link_speed_shifts(_traj(spark, folder), _links(spark, folder))
+
+
 def trip_time_model(spark, folder, cutoff=5400.0):
     """Train and store the travel-time model, score the later trips and store the errors beside it."""
     traj, links, out = _traj(spark, folder), _links(spark, folder), run_dir(spark, "trip-times")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -68,3 +68,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written once to a new folder under ``folder`` and read back.
+
+    Loops use it in place of ``checkpoint()``, which carries what is known of all
+    earlier columns along, so that planning takes longer every round.
+    """
+    path = f"{folder}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
