@@ -8,8 +8,6 @@ decoding and statistics code does not know which one it reads.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +16,19 @@ from trafficflow.schema import MESSAGE_SCHEMA
 ENVELOPE = ("partition", "offset", "timestamp", "value")
 
 
-def stream_path(path: str) -> str:
-    """A path a file stream source can follow.
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream source can follow, in any store that Spark reads.
 
     A file stream source watches folders. To follow a single file it is
     given a glob that matches exactly that file, which also keeps the
     source from treating the file as a partition root.
     """
-    local = path.replace("file:", "")
-    if "://" in path and not path.startswith("file:"):
+    if any(ch in path for ch in "*?[{"):
         return path
-    if os.path.isfile(local) and not any(ch in path for ch in "*?[{"):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    is_file = store.exists(place) and store.getFileStatus(place).isFile()
+    return f"{path[:-1]}[{path[-1]}]" if is_file else path
 
 
 def _offset_filter(starting_offsets) -> Column | None:
@@ -108,4 +106,4 @@ def message_stream(spark: SparkSession, path: str | None = None, fmt: str = "par
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return reader.load(stream_path(path))
+    return reader.load(stream_path(spark, path))
