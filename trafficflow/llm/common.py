@@ -89,6 +89,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def set_apart(docs: DataFrame, *needed: str) -> DataFrame:
+    """The ``needed`` columns of ``docs``, and each whole row in ``row``.
+
+    Columns formed beside them can't clash with the caller's; ``select("row.*")`` gives
+    those back as they were.
+    """
+    return docs.select(*needed, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
 def held_out(doc_id: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to the fold whose labels no model may see."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficflow.llm.common import SPACE, staged, table, words
+from trafficflow.llm.common import SPACE, set_apart, staged, table, words
 
 #: Measures that rules put a limit on; each is a share from 0 up.
 RULES = ("symbols", "duplicate_lines", "repeated_words", "shouting")
@@ -165,10 +165,12 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Nulls in any column are allowed: a null text fails the base rules, a null
     language is a stratum of its own, unlabelled rows only get judged. Repeated
-    rows are judged alike. Without labels only the base rules reject.
+    rows are judged alike. Without labels only the base rules reject. Extra columns may
+    have any names.
     """
-    cutoffs = staged(risk_controlled_cutoffs(measure(labelled_good(docs, labels).select("lang", "text"))), "cutoffs")
-    return apply_rules(measure(docs), cutoffs).where("_kept").select(*docs.columns)
+    good = labelled_good(docs.select("doc_id", "lang", "text"), labels).select("lang", "text")
+    cutoffs = staged(risk_controlled_cutoffs(measure(good)), "cutoffs")
+    return apply_rules(measure(set_apart(docs, "lang", "text")), cutoffs).where("_kept").select("row.*")
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
