@@ -2,7 +2,8 @@
 
 Quality rules drop junk, one document of every near-duplicate group stays,
 documents with benchmark passages go, sources are mixed to their weights, and the
-rest is dealt to shards. Each stage works on all that the one before it kept.
+rest is dealt to shards. Each stage works on all that the one before it kept. Extra
+columns may have any names; all stages but the last hand them on.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficflow.llm.common import staged, table
+from trafficflow.llm.common import set_apart, staged, table
 from trafficflow.llm.decontamination import find_contamination
 from trafficflow.llm.mixing import mix_sources
 from trafficflow.llm.near_duplicates import near_duplicates
@@ -19,7 +20,8 @@ from trafficflow.llm.sharding import assign_shards
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select(F.col("doc_id").alias("_gone")), F.col("doc_id") == F.col("_gone"), "left_anti")
+    gone = ids.select(F.col("doc_id").alias("gone"))
+    return set_apart(docs, "doc_id").join(gone, F.col("doc_id") == F.col("gone"), "left_anti").select("row.*")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,10 +42,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document as often as the mix takes it, 0 to 2 times; rows without words or id go."""
     times = F.round(F.try_divide("taken", "size")).cast("int")
-    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max(times).alias("_times")).where("_times > 0")
-    repeated = docs.join(taken, F.col("doc_id") == F.col("_id")).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
+    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max(times).alias("times")).where("times > 0")
+    found = set_apart(docs, "doc_id").join(taken, F.col("doc_id") == F.col("id"))
+    return found.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def deal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
