@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from trafficflow.functions import slot_of
 from trafficflow.operators.traversals import link_traversals, vehicle_routes
 from trafficflow.session import run_dir, stored
 
+# The series of a link are divided in Python workers, which need not have this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def platoon_convoys(traj: DataFrame, links: DataFrame, within: float = 10.0, least: int = 4) -> DataFrame:
     """Pairs of platoons that enter at least ``least`` links in a row within ``within`` seconds of each other.
