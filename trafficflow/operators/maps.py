@@ -51,7 +51,6 @@ def platoon_map_positions(traj: DataFrame, links: DataFrame, nodes: DataFrame,
     rows with the same name and time, the least link and then the greatest x counts.
     """
     lines = _lines(links, nodes)
-    # One record per platoon and time, with only a bounded number of bytes of the network beside it.
     records = _on_road(traj.select("name", "t", "link", "x"), lines).groupBy("name", "t").agg(
         F.min(F.struct("link", (-F.col("x")).alias("back"))).alias("_r")).select("name", "t", "_r.link", (-F.col("_r.back")).alias("x"))
     here = records.join(lines, "link")
