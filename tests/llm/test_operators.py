@@ -374,4 +374,4 @@ def test_toxicity_needs_no_frequent_terms(spark):
         terms = toxicity.learn_terms(sample)
         assert terms == {}
         scores = toxicity.score_toxicity(docs, terms, toxicity.learn_misspellings(sample, terms)).collect()
-        assert [r["score"] for r in scores] == [0.02] * 2 or max(abs(r["score"] - 0.02) for r in scores) < 1e-9
+        assert [r["score"] for r in scores] == pytest.approx([0.02] * 2)
