@@ -109,6 +109,31 @@ def test_every_shard_holds_its_quota_of_a_source(spark):
             assert inside - 50 <= share <= touching + 50
 
 
+def test_the_quotas_decide_what_a_source_gives(spark):
+    docs = spark.range(900).selectExpr("id AS doc_id", "repeat('word ', 10) AS text", "concat('s', id % 3) AS source")
+    for per_shard in (1, 2, 40):
+        mixed = mixing.mix_sources(docs, shards=5, blocks_per_shard=per_shard).collect()
+        targets = {r["doc_id"] % 3: r["target"] for r in mixed}
+        quotients = sorted((-t / (2 * k + 1), i) for i, t in targets.items() for k in range(5 * per_shard))
+        seats = collections.Counter(i for _, i in quotients[: 5 * per_shard])
+        taken = collections.Counter()
+        for r in mixed:
+            taken[r["doc_id"] % 3] += r["taken"]
+        block = 13_500 / (5 * per_shard)
+        assert taken == {i: min(6000, round(n * block)) for i, n in seats.items()}
+
+
+def test_quotas_of_every_shard_equal_runs_of_awards(spark):
+    rng = random.Random(8)
+    rows = [(i, float(rng.choice([1, 5, 5, 80, 3000]))) for i in range(60)]
+    total = sum(t for _, t in rows)
+    targets = spark.createDataFrame([(*r, total) for r in rows], "number int, target double, wanted double")
+    awards = sorted((-t / (2 * k + 1), i, k) for i, t in rows for k in range(80))[:77]
+    expected = collections.Counter((i, n // 11) for n, (_, i, _) in enumerate(awards))
+    got = {(r["number"], r["shard"]): r["blocks"] for r in mixing.block_quotas(targets, 7, 11).collect()}
+    assert got == expected
+
+
 def test_targets_stop_at_twice_the_size_and_pass_on_the_rest(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 0)], "source string, source_size long")
     target = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
