@@ -18,8 +18,8 @@ from trafficflow.operators import link_stats as ls
 from trafficflow.operators import messages as msg
 from trafficflow.operators import moving as mv
 from trafficflow.operators import network_use as use
-from trafficflow.operators import jams, maps, paths, patterns, quality, signals, traversals, trip_times, trips
-from trafficflow.plans import store
+from trafficflow.operators import jams, maps, paths, patterns, quality, routing, signals, traversals, trip_times, trips
+from trafficflow.plans import store, warehouse
 from trafficflow.session import run_dir
 
 
@@ -270,6 +270,18 @@ def network_reachability(spark, folder):
     return paths.network_reachability(_traj(spark, folder), _links(spark, folder), 300.0)
 
 
+def alternative_routes(spark, folder):
+    return routing.alternative_routes(_traj(spark, folder), _links(spark, folder))
+
+
+def link_closure_impact(spark, folder):
+    return routing.link_closure_impact(_traj(spark, folder), _links(spark, folder))
+
+
+def traffic_assignment(spark, folder):
+    return routing.traffic_assignment(_demands(spark, folder), _links(spark, folder))
+
+
 # Network use ---------------------------------------------------------------------
 
 def turning_movements(spark, folder):
@@ -373,3 +385,10 @@ def partitioned_trajectory_store(spark, folder):
 def merge_link_stats_increment(spark, folder):
     """Merge the statistics of slices of the log into a stored table; return the table."""
     return store.merge_in_slices(spark, _traj(spark, folder), f"{run_dir(spark, 'stats-store')}/store")
+
+
+def live_run_warehouse(spark, folder):
+    """Load the message topic into a new warehouse; return its table of visits to road links."""
+    path = run_dir(spark, "warehouse")
+    warehouse.load_live_run(_messages(spark, folder), _links(spark, folder), path)
+    return warehouse.read_visits(spark, path)
