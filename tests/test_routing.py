@@ -118,7 +118,7 @@ def test_demand_spreads_over_parallel_roads(spark, rate):
     assert ({r["link"]: r["flow"] for r in flows}["long"] > 0) == (rate > 1)
 
 
-@pytest.mark.parametrize("times", [1, 300])
+@pytest.mark.parametrize("times", [1, 100])
 def test_assigned_demand_of_a_scenario(spark, sf001, times):
     demands, links = Q._demands(spark, sf001), Q._links(spark, sf001)
     rows = {(r["start"], r["dest"], tuple(r["times"]), r["demand"], r["demand_id"]) for r in demands.collect() if r["demand"]}

@@ -174,15 +174,40 @@ def hourly_demand(demands: DataFrame) -> DataFrame:
         F.sum(F.col("demand") * (last - first) / 3600).alias("rate"))
 
 
+def _balance(loads: np.ndarray, shares: np.ndarray, delays, gap: float, most_moves: int = 400) -> np.ndarray:
+    """The shares of ``loads``, one a row, at which none of them is much faster than their mix.
+
+    Drivers move from the slowest load in use to the fastest one until both take equally long.
+    """
+    shares = shares.copy()
+    for _ in range(most_moves):
+        seconds = loads @ delays(shares @ loads)
+        if shares @ seconds <= (1 + gap) * seconds.min():
+            break
+        fast, slow = seconds.argmin(), np.where(shares > 0, seconds, -1.0).argmax()
+        change, low, high = loads[fast] - loads[slow], 0.0, shares[slow]
+        if change @ delays(shares @ loads + high * change) <= 0:
+            low = high
+        else:
+            for _ in range(20):
+                middle = (low + high) / 2
+                if change @ delays(shares @ loads + middle * change) < 0:
+                    low = middle
+                else:
+                    high = middle
+        shares[fast] += low
+        shares[slow] -= low
+    return shares
+
+
 def traffic_assignment(demands: DataFrame, links: DataFrame, lane_capacity: float = 0.5, gap: float = 0.009,
                        most_rounds: int = 2000, most_links: int = 1_000_000) -> DataFrame:
     """Flow and travel time of every road link and hour once no driver gains by another route.
 
     Every round sends all demand along the routes that are fastest at the present
-    travel times, one search per hour and origin, and moves the flows towards that by
-    the step that lowers the sum of all delays most. An hour is done when all drivers
-    together lose at most the share ``gap`` against the fastest routes. Only flows per hour and
-    link come to the driver. Demand without a path is left out, and so is an hour without any other.
+    travel times, one search per hour and origin. The flows of an hour are the best mix of
+    what its rounds gave. An hour is done when all drivers together lose at most the share
+    ``gap`` against the fastest routes. Only flows per hour and link come to the Spark driver. Demand without a path is left out, and so is an hour without any other.
     """
     spark = links.sparkSession
     rows = _collected(links.select("link", F.col("start_node").alias("src"), F.col("end_node").alias("dst"),
@@ -221,23 +246,20 @@ def traffic_assignment(demands: DataFrame, links: DataFrame, lane_capacity: floa
             out[hour][i] = flow
         return dict(out)
 
-    flows = fastest(None)
-    going = set(flows)
+    mixes = {hour: (flow[None], np.ones(1)) for hour, flow in fastest(None).items()}
+    going = set(mixes)
     for _ in range(most_rounds):
+        flows = {hour: shares @ loads for hour, (loads, shares) in mixes.items()}
         times = {hour: delays(flows[hour]) for hour in going}
         aims = fastest(times) if going else {}
-        going = {h for h in going if (flows[h] - aims[h]) @ times[h] > gap * (aims[h] @ times[h])}
+        lost = {hour: flows[hour] @ times[hour] / (aims[hour] @ times[hour]) - 1 for hour in going}
+        going = {hour for hour in going if lost[hour] > gap}
         if not going:
             break
         for hour in going:
-            change, low, high = aims[hour] - flows[hour], 0.0, 1.0
-            for _ in range(40):
-                middle = (low + high) / 2
-                if change @ delays(flows[hour] + middle * change) < 0:
-                    low = middle
-                else:
-                    high = middle
-            flows[hour] = flows[hour] + low * change
+            loads, shares = mixes[hour]
+            loads, shares = np.vstack([loads[shares > 0], aims[hour]]), np.append(shares[shares > 0], 0.0)
+            mixes[hour] = loads, _balance(loads, shares, delays, min(0.05, lost[hour] / 10))
     else:
         raise RuntimeError(f"no equilibrium after {most_rounds} rounds")
     result = [(hour, link, float(flow), float(time)) for hour, f in sorted(flows.items())
