@@ -157,7 +157,9 @@ def link_closure_impact(traj: DataFrame, links: DataFrame, most_links: int = 1_0
                         float(sum(size[end] * more for end, more in late.items()))))
         return pd.DataFrame(out, columns=["link", "cut", "delayed", "extra"])
 
-    lost = pairs.groupBy("orig").applyInPandas(close, "link string, cut long, delayed long, extra double").groupBy(
+    # The pairs are few but slow to search, so they are dealt to as many tasks as can run.
+    dealt = pairs.repartition(links.sparkSession.sparkContext.defaultParallelism, "orig")
+    lost = dealt.groupBy("orig").applyInPandas(close, "link string, cut long, delayed long, extra double").groupBy(
         "link").agg(F.sum("cut").alias("cut"), F.sum("delayed").alias("delayed"), F.sum("extra").alias("extra"))
     return links.select("link").join(lost, "link", "left").select(
         "link", F.coalesce("cut", F.lit(0)).alias("vehicles_cut"), F.coalesce("delayed", F.lit(0)).alias("vehicles_delayed"),
