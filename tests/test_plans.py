@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from trafficflow import queries as Q
 
 
@@ -33,3 +35,21 @@ def test_traversals_shuffle_once_by_name(spark, sf001):
 def test_snapshot_filter_is_pushed(spark, sf001):
     plan = _plan(Q.snapshot_at(spark, sf001))
     assert "EqualTo(t,3600.0)" in plan
+
+
+# Jobs over each platoon's series, with the number of sorts by platoon that they need.
+SERIES_JOBS = {
+    "link_traversals": 1,
+}
+
+
+@pytest.mark.parametrize("name", SERIES_JOBS)
+def test_series_jobs_sort_few_rows_at_a_time(spark, sf001, name):
+    plan = _plan(getattr(Q, name)(spark, sf001))
+    nodes = [line.lstrip("*() +-:0123456789") for line in plan.split("== Initial Plan ==")[0].splitlines()]
+    assert sum(node.startswith("Sort [name") for node in nodes) == SERIES_JOBS[name]
+    assert "SortAggregate" not in plan
+
+
+def test_series_partitions_are_not_merged(spark, sf001):
+    assert Q.link_traversals(spark, sf001).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,10 +2,10 @@
 
 A platoon's rows are put in time order and cut into runs of consecutive
 rows on one road link (gaps and islands). The log is shuffled once, by
-platoon name: duplicates are dropped, the ordered window is evaluated and
-the runs are aggregated without a further exchange, because every later
-step is keyed by name as well. A platoon's rows are bounded by the length
-of its trip, so no task holds more than whole trips.
+platoon name, and sorted once: copies of a row lie side by side in that
+order, so they are dropped and the runs are numbered on the way, and every
+later step is keyed by name as well. A platoon's rows are bounded by the
+length of its trip.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trafficflow.functions import hour_of
 from trafficflow.operators.network import tag_road
-from trafficflow.schema import RECORD_FIELDS
+from trafficflow.session import spread
 
 # A platoon's rows are ordered by time, then link, then position; the other
 # fields only break ties between rows that differ in nothing else, so the
@@ -30,9 +30,11 @@ def platoon_series(traj: DataFrame, links: DataFrame) -> DataFrame:
     (time of the next row), ``_trav`` (traversal run number, on road rows)
     and ``_stop`` (stop-episode run number, on stopped road rows).
     """
-    distinct = traj.repartition("name").dropDuplicates(list(RECORD_FIELDS))
-    tagged = tag_road(distinct, links)
     w = Window.partitionBy("name").orderBy(*[F.col(c).asc_nulls_first() for c in _ORDER])
+    # Copies of a row share its rank; only the first of them has an equal row number.
+    distinct = tag_road(spread(traj, "name"), links).select(
+        "*", F.dense_rank().over(w).alias("_rn"), (F.row_number().over(w) == F.rank().over(w)).alias("_first")
+    ).where("_first").drop("_first")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     prev_link = F.lag("link").over(w)
     prev_stopped = F.lag(F.col("on_road") & (F.col("v") == 0)).over(w)
@@ -41,9 +43,8 @@ def platoon_series(traj: DataFrame, links: DataFrame) -> DataFrame:
     starts_stop = stopped & ~(
         F.col("_prev_link").eqNullSafe(F.col("link")) & F.coalesce(F.col("_prev_stopped"), F.lit(False))
     )
-    series = tagged.select(
+    series = distinct.select(
         "*",
-        F.row_number().over(w).alias("_rn"),
         F.lead("t").over(w).alias("_next_t"),
         prev_link.alias("_prev_link"),
         prev_stopped.alias("_prev_stopped"),
@@ -56,9 +57,13 @@ def platoon_series(traj: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def traversals_from(series: DataFrame, extra=()) -> DataFrame:
-    runs = series.where(F.col("on_road")).groupBy("name", "_trav").agg(
-        F.first("link").alias("link"),
+def traversals_from(series: DataFrame, extra=(), per_platoon=()) -> DataFrame:
+    """One row per traversal, with the aggregates ``extra`` and the columns ``per_platoon``.
+
+    What is the same in all rows of a run is a key of the grouping: text among the
+    aggregates would have all rows sorted once more.
+    """
+    runs = series.where(F.col("on_road")).groupBy("name", "_trav", "link", *per_platoon).agg(
         F.min("t").alias("enter_t"),
         F.max("t").alias("last_t"),
         F.max_by("_next_t", "_rn").alias("exit_t"),
@@ -103,10 +108,9 @@ def vehicle_routes(traj: DataFrame, links: DataFrame) -> DataFrame:
     series = series.select(
         "*", F.min("orig").over(whole).alias("_orig"), F.min("dest").over(whole).alias("_dest")
     )
-    trav = traversals_from(series, extra=(F.first("_orig").alias("orig"), F.first("_dest").alias("dest")))
-    routes = trav.groupBy("name").agg(
-        F.first("orig").alias("orig"),
-        F.first("dest").alias("dest"),
+    routes = traversals_from(series, per_platoon=("_orig", "_dest")).groupBy("name").agg(
+        F.first("_orig").alias("orig"),
+        F.first("_dest").alias("dest"),
         F.array_sort(F.collect_list(F.struct("enter_t", "link"))).alias("_legs"),
     )
     route = F.transform(F.col("_legs"), lambda leg: leg["link"])
@@ -143,8 +147,7 @@ def od_route_shares(traj: DataFrame, links: DataFrame) -> DataFrame:
 def stop_episodes(traj: DataFrame, links: DataFrame) -> DataFrame:
     """Every run of consecutive stopped rows (v exactly 0) of a platoon on one road link."""
     series = platoon_series(traj, links).where(F.col("_stopped"))
-    return series.groupBy("name", "_stop").agg(
-        F.first("link").alias("link"),
+    return series.groupBy("name", "_stop", "link").agg(
         F.min("t").alias("start_t"),
         F.max("t").alias("end_t"),
         F.count(F.lit(1)).alias("records"),
@@ -155,12 +158,10 @@ def link_vehicle_distance(traj: DataFrame, links: DataFrame) -> DataFrame:
     """Vehicles and vehicle distance per hour of entry and road link, from traversals."""
     series = platoon_series(traj, links)
     series = series.select("*", F.max("dn").over(Window.partitionBy("name")).alias("_size"))
-    trav = traversals_from(series, extra=(F.first("_size").alias("size"),)).where(
-        F.col("size").isNotNull()
-    )
+    trav = traversals_from(series, per_platoon=("_size",)).where(F.col("_size").isNotNull())
     per = trav.groupBy(hour_of("enter_t").alias("hour"), "link").agg(
         F.count(F.lit(1)).alias("traversals"),
-        F.sum("size").cast("long").alias("vehicles"),
+        F.sum("_size").cast("long").alias("vehicles"),
     )
     return per.join(links.select("link", "length"), "link").select(
         "hour", "link", "traversals", "vehicles",

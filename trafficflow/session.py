@@ -79,3 +79,12 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to as many partitions as the session sets for shuffles.
+
+    Rows of a log shrink many times over in a shuffle. Partitions that Spark merges by
+    their size there would hold more rows than one task can sort in memory.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
