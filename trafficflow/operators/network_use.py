@@ -27,7 +27,7 @@ def turning_movements(traj: DataFrame, links: DataFrame) -> DataFrame:
     """
     series = platoon_series(traj, links).withColumn("_size", F.max("dn").over(Window.partitionBy("name")))
     runs = traversals_from(series, extra=(
-        F.min("_rn").alias("_first"), F.max("_rn").alias("_last"), F.first("_size").alias("_size")))
+        F.min("_rn").alias("_first"), F.max("_rn").alias("_last")), per_platoon=("_size",))
     order = Window.partitionBy("name").orderBy("_first")
     pairs = runs.select(
         hour_of("enter_t").alias("hour"), F.lag("link").over(order).alias("from_link"),
@@ -75,9 +75,13 @@ def link_occupancy_heatmap(traj: DataFrame, links: DataFrame, width: int = 60) -
 
 def platoon_speed_profile(traj: DataFrame, links: DataFrame) -> DataFrame:
     """Speed and acceleration of every platoon over the distance travelled along its route."""
-    records = platoon_series(traj, links).where(F.col("on_road") & _finite("t")).groupBy("name", "t", "link").agg(
-        *[F.max(F.when(~F.isnan(c), F.col(c))).alias(c) for c in ("x", "v")], F.min("_trav").alias("_trav"))
     order = Window.partitionBy("name").orderBy("t", "link")
+    # Copies of a record stand side by side in the order that the series already has.
+    copies = order.rangeBetween(Window.currentRow, Window.currentRow)
+    records = platoon_series(traj, links).where(F.col("on_road") & _finite("t")).select(
+        "name", "t", "link", *[F.max(F.when(~F.isnan(c), F.col(c))).over(copies).alias(c) for c in ("x", "v")],
+        F.min("_trav").over(copies).alias("_trav"), (F.row_number().over(order) == F.rank().over(order)).alias("_first"),
+    ).where("_first")
     steps = records.join(links.select("link", "length"), "link").select(
         "name", "t", "link", "x", "v",
         F.when(F.lag("_trav").over(order) != F.col("_trav"), F.lag("length").over(order)).alias("_passed"),
