@@ -55,7 +55,7 @@ def test_series_partitions_are_not_merged(spark, sf001):
     assert Q.link_traversals(spark, sf001).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@pytest.mark.parametrize("name", ["platoon_speed_profile"])
+@pytest.mark.parametrize("name", ["platoon_speed_profile", "trajectory_gaps"])
 def test_jobs_in_time_order_hold_no_table_of_rows(spark, sf001, name):
     plan = _plan(getattr(Q, name)(spark, sf001))
     assert "Aggregate" not in plan

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from trafficflow.operators.network import tag_road
 from trafficflow.schema import RECORD_FIELDS, STATUS_TEXTS, TRAJECTORY_SCHEMA
+from trafficflow.session import spread
 
 # Quarantine reasons, in the order they are tested.
 REASONS = ("missing_key", "missing_link", "unknown_link", "bad_speed", "duplicate")
@@ -79,18 +80,13 @@ def duplicate_records(traj: DataFrame) -> DataFrame:
 def trajectory_gaps(traj: DataFrame, step: float = 5.0) -> DataFrame:
     """Consecutive distinct times of a platoon further apart than ``step``.
 
-    The log is shuffled once by name; the distinct times and the ordered
-    window both reuse that partitioning.
+    Repeated times stand side by side in time order, so only the last of them has a
+    later time next to it and nothing has to be made distinct before.
     """
-    times = (
-        traj.where(F.col("name").isNotNull() & F.col("t").isNotNull() & ~F.isnan("t"))
-        .select("name", "t")
-        .repartition("name")
-        .distinct()
-    )
+    times = traj.where(F.col("name").isNotNull() & F.col("t").isNotNull() & ~F.isnan("t")).select("name", "t")
     w = Window.partitionBy("name").orderBy("t")
-    nxt = times.select("name", F.col("t").alias("gap_start"), F.lead("t").over(w).alias("gap_end"))
-    return nxt.select(
+    nxt = spread(times, "name").select("name", F.col("t").alias("gap_start"), F.lead("t").over(w).alias("gap_end"))
+    return nxt.where(F.col("gap_end") > F.col("gap_start")).select(
         "name", "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start")).alias("gap")
     ).where(F.col("gap") > F.lit(float(step)))
 
