@@ -59,3 +59,8 @@ def test_series_partitions_are_not_merged(spark, sf001):
 def test_jobs_in_time_order_hold_no_table_of_rows(spark, sf001, name):
     plan = _plan(getattr(Q, name)(spark, sf001))
     assert "Aggregate" not in plan
+
+
+def test_trips_reduce_the_log_before_they_sort(spark, sf001):
+    before_shuffle = _plan(Q.platoon_trips(spark, sf001)).rsplit("Exchange hashpartitioning", 1)[1]
+    assert "HashAggregate" in before_shuffle and "SortAggregate" not in before_shuffle

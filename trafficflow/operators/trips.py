@@ -20,16 +20,18 @@ def platoon_trips(traj: DataFrame, links: DataFrame) -> DataFrame:
 
     orig and dest are the least non-null values of its rows, dn the largest
     non-null size, depart the first time on a road link, finish the first
-    ``trip_end`` time. status is ended, aborted or open.
+    ``trip_end`` time. status is ended, aborted or open. The log is reduced to one row
+    per platoon and link first: aggregates of text need sorted rows, and so only those
+    few are sorted.
     """
-    tagged = tag_road(traj, links)
-    road_t = F.when(F.col("on_road"), F.col("t"))
-    agg = tagged.groupBy("name").agg(
+    visits = traj.groupBy("name", "orig", "dest", "link").agg(
+        F.max("dn").alias("dn"), F.count(F.lit(1)).alias("records"), F.min("t").alias("t"))
+    agg = tag_road(visits, links).groupBy("name").agg(
         F.min("orig").alias("orig"),
         F.min("dest").alias("dest"),
         F.max("dn").alias("dn"),
-        F.count(F.lit(1)).alias("records"),
-        F.min(road_t).alias("depart"),
+        F.sum("records").alias("records"),
+        F.min(F.when(F.col("on_road"), F.col("t"))).alias("depart"),
         F.min(F.when(F.col("link") == STATUS_END, F.col("t"))).alias("finish"),
         F.max(F.col("link") == STATUS_ABORTED).alias("_aborted"),
         F.countDistinct(F.when(F.col("on_road"), F.col("link"))).alias("links_visited"),
