@@ -64,3 +64,7 @@ def test_jobs_in_time_order_hold_no_table_of_rows(spark, sf001, name):
 def test_trips_reduce_the_log_before_they_sort(spark, sf001):
     before_shuffle = _plan(Q.platoon_trips(spark, sf001)).rsplit("Exchange hashpartitioning", 1)[1]
     assert "HashAggregate" in before_shuffle and "SortAggregate" not in before_shuffle
+
+
+def test_convoys_compare_whole_stretches(spark, sf001):
+    assert "Join [links#" in _plan(Q.platoon_convoys(spark, sf001))

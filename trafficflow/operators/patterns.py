@@ -21,27 +21,32 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def platoon_convoys(traj: DataFrame, links: DataFrame, within: float = 10.0, least: int = 4) -> DataFrame:
     """Pairs of platoons that enter at least ``least`` links in a row within ``within`` seconds of each other.
 
-    Entries meet through time slots as wide as the allowed distance, so only platoons on
-    one link at about the same time are compared. Meetings whose links follow directly
-    for both platoons lie on one diagonal of their routes and form one convoy.
+    Only platoons that travel the same ``least`` links in a row are compared: stretches
+    of that length meet through their links and a time slot as wide as the allowed
+    distance. Common stretches that begin one link after the other for both platoons lie
+    on one diagonal of their routes and form one convoy.
     """
     order = Window.partitionBy("name").orderBy("enter_t", "link")
-    entries = link_traversals(traj, links).where(F.abs("enter_t") < float("inf")).select(
-        "name", "link", "enter_t", F.row_number().over(order).alias("n"),
-        F.floor(F.col("enter_t") / within).alias("slot")).checkpoint()
-    one = entries.select("link", F.col("name").alias("name_1"), F.col("enter_t").alias("t_1"), F.col("n").alias("n_1"),
-                         F.explode(F.array(F.col("slot") - 1, "slot", F.col("slot") + 1)).alias("slot"))
-    two = entries.select("link", F.col("name").alias("name_2"), F.col("enter_t").alias("t_2"), F.col("n").alias("n_2"), "slot")
-    met = one.join(two, ["link", "slot"]).where(
-        (F.col("name_1") < F.col("name_2")) & (F.abs(F.col("t_1") - F.col("t_2")) <= within))
-    pair = ["name_1", "name_2", (F.col("n_1") - F.col("n_2")).alias("diagonal")]
-    met = met.select("link", *pair, "n_1", F.least("t_1", "t_2").alias("first_t"), F.greatest("t_1", "t_2").alias("last_t"))
+    ahead = order.rowsBetween(0, least - 1)
+    stretches = link_traversals(traj, links).where(F.abs("enter_t") < float("inf")).select(
+        "name", F.row_number().over(order).alias("n"), F.collect_list("link").over(ahead).alias("links"),
+        F.collect_list("enter_t").over(ahead).alias("t")).where(F.size("links") == least)
+    stretches = stored(stretches.withColumn("slot", F.floor(F.col("t")[0] / within)), run_dir(traj.sparkSession, "convoys"))
+    one = stretches.select("links", F.col("name").alias("name_1"), F.col("t").alias("t_1"), F.col("n").alias("n_1"),
+                           F.explode(F.array(F.col("slot") - 1, "slot", F.col("slot") + 1)).alias("slot"))
+    two = stretches.select("links", F.col("name").alias("name_2"), F.col("t").alias("t_2"), F.col("n").alias("n_2"), "slot")
+    together = F.forall(F.zip_with("t_1", "t_2", lambda a, b: F.abs(a - b) <= within), lambda near: near)
+    met = one.join(two, ["links", "slot"]).where((F.col("name_1") < F.col("name_2")) & together).select(
+        "name_1", "name_2", (F.col("n_1") - F.col("n_2")).alias("diagonal"), "n_1",
+        F.col("links")[0].alias("first_link"), F.col("links")[least - 1].alias("last_link"),
+        F.least(F.col("t_1")[0], F.col("t_2")[0]).alias("first_t"),
+        F.greatest(F.col("t_1")[least - 1], F.col("t_2")[least - 1]).alias("last_t"))
     run = F.col("n_1") - F.row_number().over(Window.partitionBy("name_1", "name_2", "diagonal").orderBy("n_1"))
     return met.withColumn("run", run).groupBy("name_1", "name_2", "diagonal", "run").agg(
-        F.min_by("link", "n_1").alias("first_link"), F.max_by("link", "n_1").alias("last_link"),
+        F.min_by("first_link", "n_1").alias("first_link"), F.max_by("last_link", "n_1").alias("last_link"),
         F.min_by("first_t", "n_1").alias("start_t"), F.max_by("last_t", "n_1").alias("end_t"),
-        F.count(F.lit(1)).cast("int").alias("links"),
-    ).where(F.col("links") >= least).drop("diagonal", "run")
+        (F.count(F.lit(1)) + (least - 1)).cast("int").alias("links"),
+    ).drop("diagonal", "run")
 
 
 def frequent_route_parts(traj: DataFrame, links: DataFrame, share: float = 0.01) -> DataFrame:
