@@ -40,6 +40,7 @@ def test_snapshot_filter_is_pushed(spark, sf001):
 # Jobs over each platoon's series, with the number of sorts by platoon that they need.
 SERIES_JOBS = {
     "link_traversals": 1,
+    "vehicle_routes": 1,
 }
 
 
