@@ -41,6 +41,7 @@ def test_snapshot_filter_is_pushed(spark, sf001):
 SERIES_JOBS = {
     "link_traversals": 1,
     "vehicle_routes": 1,
+    "turning_movements": 2,
 }
 
 
