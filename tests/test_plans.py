@@ -42,6 +42,7 @@ SERIES_JOBS = {
     "link_traversals": 1,
     "vehicle_routes": 1,
     "turning_movements": 2,
+    "od_route_shares": 1,
 }
 
 
