@@ -43,6 +43,7 @@ SERIES_JOBS = {
     "vehicle_routes": 1,
     "turning_movements": 2,
     "od_route_shares": 1,
+    "link_travel_times": 1,
 }
 
 
