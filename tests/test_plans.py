@@ -44,6 +44,7 @@ SERIES_JOBS = {
     "turning_movements": 2,
     "od_route_shares": 1,
     "link_travel_times": 1,
+    "link_vehicle_distance": 1,
 }
 
 
