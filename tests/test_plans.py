@@ -45,6 +45,7 @@ SERIES_JOBS = {
     "od_route_shares": 1,
     "link_travel_times": 1,
     "link_vehicle_distance": 1,
+    "signal_timing_plan": 2,
 }
 
 
