@@ -46,6 +46,7 @@ SERIES_JOBS = {
     "link_travel_times": 1,
     "link_vehicle_distance": 1,
     "signal_timing_plan": 2,
+    "top_routes": 1,
 }
 
 
