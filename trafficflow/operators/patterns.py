@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import sys
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -35,7 +37,7 @@ def platoon_convoys(traj: DataFrame, links: DataFrame, within: float = 10.0, lea
     one = stretches.select("links", F.col("name").alias("name_1"), F.col("t").alias("t_1"), F.col("n").alias("n_1"),
                            F.explode(F.array(F.col("slot") - 1, "slot", F.col("slot") + 1)).alias("slot"))
     two = stretches.select("links", F.col("name").alias("name_2"), F.col("t").alias("t_2"), F.col("n").alias("n_2"), "slot")
-    together = F.forall(F.zip_with("t_1", "t_2", lambda a, b: F.abs(a - b) <= within), lambda near: near)
+    together = reduce(and_, [F.abs(F.col("t_1")[i] - F.col("t_2")[i]) <= within for i in range(least)])
     met = one.join(two, ["links", "slot"]).where((F.col("name_1") < F.col("name_2")) & together).select(
         "name_1", "name_2", (F.col("n_1") - F.col("n_2")).alias("diagonal"), "n_1",
         F.col("links")[0].alias("first_link"), F.col("links")[least - 1].alias("last_link"),
