@@ -272,3 +272,9 @@ def test_paced_replay_resumes_without_loss_or_doubles(spark):
     expected = [r + (steps[r[4]],) for r in moving]
     assert bag(got) == bag(expected)
     assert R.read_published(spark, f"{out}/topic").columns == [*RECORD_FIELDS, "step"]
+
+
+def test_stream_statistics_decode_only_what_they_count(spark, odd):
+    messages = sources.read_messages(spark, sources.table_path(odd, "messages"))
+    plan = C.stream_stats(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert "StructField(v,DoubleType" in plan and "StructField(orig," not in plan

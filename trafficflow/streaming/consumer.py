@@ -34,6 +34,14 @@ def decode_stream(messages: DataFrame, keep=()) -> DataFrame:
     return messages.select(*keep, decode_values("value").alias("_r")).select(*keep, "_r.*")
 
 
+def stream_stats(messages: DataFrame) -> DataFrame:
+    """Running count and mean speed per exact (t, link) of the stream.
+
+    Only the three fields that count are decoded, as Spark cannot prune the others.
+    """
+    return link_stats(messages.select(decode_values("value", ("t", "link", "v")).alias("_r")).select("_r.*"))
+
+
 def _trigger(writer, trigger: dict | None):
     """Apply a trigger given as keyword arguments of ``DataStreamWriter.trigger``."""
     return writer.trigger(**trigger) if trigger else writer

@@ -49,7 +49,7 @@ def ingest_raw_archive(spark, folder):
 
 def stream_link_stats(spark, folder):
     """Consumer query two: running statistics, changelog per batch; returns the latest versions."""
-    stats = C.link_stats(C.decode_stream(_stream(spark, folder)).select("t", "link", "v"))
+    stats = C.stream_stats(_stream(spark, folder))
     changelog = _changelog_job(spark, stats, "stats-changelog", C.STATS_KEYS, C.STATS_DDL)
     return latest_by_key(changelog, C.STATS_KEYS, C.STATS_VALUES)
 
@@ -57,7 +57,7 @@ def stream_link_stats(spark, folder):
 def console_link_stats(spark, folder):
     """Consumer query three: print changed statistics; returns the last version printed per key."""
     out = run_dir(spark, "console")
-    stats = C.link_stats(C.decode_stream(_stream(spark, folder)).select("t", "link", "v"))
+    stats = C.stream_stats(_stream(spark, folder))
     _run(spark, [C.start_console(spark, stats, ALL_AVAILABLE, record_to=f"{out}/printed")])
     return C.read_stats_latest(spark, f"{out}/printed")
 
@@ -94,7 +94,7 @@ def _upsert_job(spark, rows: DataFrame, name: str, keys, schema: str) -> DataFra
 
 def link_stats_upsert(spark, folder):
     """Table of current statistics, one row per (time, link), upserted by every micro-batch."""
-    stats = C.link_stats(C.decode_stream(_stream(spark, folder)).select("t", "link", "v"))
+    stats = C.stream_stats(_stream(spark, folder))
     return _upsert_job(spark, stats, "stats-upsert", C.STATS_KEYS, C.STATS_DDL)
 
 
