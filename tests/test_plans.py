@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from trafficflow import queries as Q
+from trafficflow import session
 
 
 def _plan(df) -> str:
@@ -62,6 +65,21 @@ def test_series_partitions_are_not_merged(spark, sf001):
     assert Q.link_traversals(spark, sf001).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Jobs whose tasks must hold no more of a longer log.
+LONG_LOG_JOBS = {
+    "vehicle_routes": Q.vehicle_routes,
+}
+
+
+@pytest.mark.parametrize("name", LONG_LOG_JOBS)
+def test_longer_logs_get_more_partitions(spark, sf001, name, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
+    needed = -(-Q.trajectory_scan(spark, sf001).count() // 1000)
+    assert needed > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = _plan(LONG_LOG_JOBS[name](spark, sf001))
+    assert re.search(rf"Exchange hashpartitioning\(name#\d+, {needed}\), REPARTITION_BY_NUM", plan)
+
+
 @pytest.mark.parametrize("name", ["platoon_speed_profile", "trajectory_gaps"])
 def test_jobs_in_time_order_hold_no_table_of_rows(spark, sf001, name):
     plan = _plan(getattr(Q, name)(spark, sf001))

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# How many rows of a log one task sorts; each takes about 200 bytes of its memory.
+ROWS_PER_TASK = 1_000_000
+
 
 def build_session(app: str = "trafficflow", master: str | None = None,
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
@@ -82,9 +85,11 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` dealt by ``keys`` to as many partitions as the session sets for shuffles.
+    """``df`` dealt by ``keys`` to as many partitions as the session sets for shuffles, or more.
 
     Rows of a log shrink many times over in a shuffle. Partitions that Spark merges by
-    their size there would hold more rows than one task can sort in memory.
+    their size there would hold more rows than one task can sort in memory. A long log gets
+    a partition for every ``ROWS_PER_TASK`` rows; counting a table at rest only reads its footers.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-df.count() // ROWS_PER_TASK)), *keys)
