@@ -8,6 +8,7 @@ import pytest
 
 from trafficflow import queries as Q
 from trafficflow import session
+from trafficflow.operators import paths
 
 
 def _plan(df) -> str:
@@ -70,6 +71,7 @@ LONG_LOG_JOBS = {
     "vehicle_routes": Q.vehicle_routes,
     "turning_movements": Q.turning_movements,
     "od_route_shares": Q.od_route_shares,
+    "link_costs": lambda spark, folder: paths.link_costs(Q._traj(spark, folder), Q._links(spark, folder)),
 }
 
 
