@@ -168,6 +168,20 @@ def test_decode_matches_brute_force(spark, data_root, folder_name):
     assert close_rows([tuple(r) for r in got], expected)
 
 
+def test_types_are_told_apart_in_flat_messages(spark):
+    # Made-up messages: numbers, text and words in fields of the other kind, keys given twice, odd spacing and escapes.
+    texts = [
+        '{"name": 5, "orig": "5", "dest": "true", "link": true, "t": 1}', '{"name": "5", "name": 5, "t": "NaN"}',
+        '{"name": "7", "orig": 7, "k": "\\"orig\\": \\"7\\""}', '{"name" : "5", "link" : "K1", "t" : -2.5}',
+        '{"name": "\\u0035", "link": "\\u6771", "t": NaN, "v": "Infinity"}', '{"name": "a\\\\", "orig": "b}", "x": 3}',
+        '{"name": "-1", "orig": -1, "dn": 5.0, "s": "12.5"}', '{"name": "", "link": null, "x": 1e400}', '{"name": "a"} {', '{}',
+        '{"name": [1], "dest": "[1]", "v": 2}', '{"name": "a", "t": 1,}', '{"n\\u0061me": 5, "t": 2}',
+    ]
+    df = spark.createDataFrame([(i, bytearray(text.encode())) for i, text in enumerate(texts)], "i int, value binary")
+    got = df.select("i", decode_values("value").alias("r")).select("i", "r.*").collect()
+    assert {r[0]: _norm(tuple(r)[1:]) for r in got} == {i: _norm(_py_decode(text.encode())) for i, text in enumerate(texts)}
+
+
 def test_classification_matches_brute_force(spark, data_root):
     path = f"{data_root}/sf0.01/messages.parquet"
     values = pq.read_table(path, columns=["value"]).column("value").to_pylist()

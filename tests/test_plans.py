@@ -30,6 +30,11 @@ def test_no_python_in_batch_jobs(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
 
 
+def test_usual_messages_are_parsed_as_they_are(spark, sf001):
+    # Only the stricter way for unusual messages rewrites them, by patterns.
+    assert not re.search(r"(?<!regexp_)replace\(", _plan(Q.decode_messages(spark, sf001)))
+
+
 def test_traversals_shuffle_once_by_name(spark, sf001):
     plan = _plan(Q.link_traversals(spark, sf001))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]

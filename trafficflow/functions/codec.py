@@ -125,6 +125,12 @@ def _decode_any(value: Column, fields: T.StructType) -> Column:
     return _once(_once(wrapped, one_object), record)
 
 
+def _was_text(x: Column, name: str, text: Column) -> Column:
+    """Whether the parsed value ``x`` of field ``name`` is text in the message too, where no quote is escaped."""
+    quoted = [text.contains(F.concat(F.lit(f'"{name}":{space}"'), x, F.lit('"'))) for space in (" ", "")]
+    return quoted[0] | quoted[1] | ~x.rlike(r'\A[-+0-9tfNI"\[{]')
+
+
 def decode_values(value="value", fields: tuple[str, ...] | None = None) -> Column:
     """Struct of the decoded record fields for a ``value`` column.
 
@@ -134,32 +140,29 @@ def decode_values(value="value", fields: tuple[str, ...] | None = None) -> Colum
     Spark cannot prune the fields of a ``from_json`` result on its own.
 
     The reader alone would accept text after the object, turn any JSON value into text
-    and read text like "NaN" as a number. So text values carry a mark while they are
-    parsed, and what is not plainly one flat object in usual spacing, with fields of
-    the right types, is parsed again by stricter and slower means.
+    and read text like "NaN" as a number. So what it returns is only taken where the
+    message is one flat object and these fields have the right types in it; all else is
+    parsed again by stricter and slower means.
     """
     schema = subschema(*fields) if fields else TRAJECTORY_SCHEMA
     col = F.col(value) if isinstance(value, str) else value
     checked = T.StructType([*schema.fields, T.StructField("_malformed", T.StringType())])
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_malformed"}
-    marked = _as_text(col)
-    for name in _text_fields(schema):
-        for key in (f'"{name}":"', f'"{name}": "'):
-            marked = F.replace(marked, F.lit(key), F.lit(key + _MARK))
-
-    def flat(text: Column) -> Column:
-        plain = text.startswith("{") & (F.instr(text, "}") == F.length(text)) & (F.locate("{", text, 2) == 0)
-        for special in ("\\u00", 'NaN"', 'Infinity"', 'INF"'):
-            plain &= ~text.contains(special)
-        return F.when(plain, F.from_json(text, checked, options))
+    text = col.cast("string")
+    flat = F.is_valid_utf8(text) & text.rlike(r'\A\{[^{}\\]*(?:\\[^"{}][^{}\\]*)*+\}\z')
 
     def record(row: Column) -> Column:
         plain = row.isNotNull() & row["_malformed"].isNull()
         for name in _text_fields(schema):
-            plain &= row[name].isNull() | row[name].startswith(_MARK)
-        return F.when(plain, _unmarked(row, schema)).otherwise(_decode_any(col, schema))
-
-    return _once(_once(marked, flat), record)
+            plain &= row[name].isNull() | _was_text(row[name], name, text)
+        for field in schema.fields:
+            if isinstance(field.dataType, T.DoubleType):
+                x = row[field.name]
+                plain &= x.isNull() | (F.abs(x) < float("inf")) | ~text.rlike('(?:NaN|Infinity|INF)"')
+        same = F.struct(*[row[name].alias(name) for name in schema.names])
+        return F.when(plain, same).otherwise(_decode_any(col, schema))
+
+    return _once(F.when(flat, F.from_json(text, checked, options)), record)
 
 
 def classify_message(value="value") -> Column:
