@@ -94,6 +94,26 @@ def test_frequent_route_parts(spark, data_root, folder_name):
     assert got and (bag(got) == bag(expected) or close_rows(got, expected))
 
 
+def test_route_parts_count_each_named_platoon_once(spark):
+    from trafficflow.schema import ROAD_LINK_SCHEMA, TRAJECTORY_SCHEMA
+
+    links = spark.createDataFrame([(x, *x, 100.0, 10.0, 0.2, 1, 0) for x in ("AB", "BA")], ROAD_LINK_SCHEMA)
+    routes = {"p": ["AB", "BA", "AB", "BA"], "q": ["AB", "BA"], "r": ["AB"], None: ["AB", "BA"]}
+    rows = [(name, 5, "A", "B", 5.0 * k, link, 1.0, 1.0, 9.0) for name, route in routes.items() for k, link in enumerate(route)]
+    traj = spark.createDataFrame(rows * 2, TRAJECTORY_SCHEMA)
+    assert [tuple(r) for r in patterns.frequent_route_parts(traj, links).collect()] == [(["AB", "BA"], 2, 2, 0.5)]
+    assert patterns.frequent_route_parts(traj.limit(0), links).collect() == []
+
+
+def test_route_parts_shuffle_no_routes(spark, sf0001):
+    plan = Q.vehicle_routes(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "link:string" in plan and not any(f in plan for f in ("dn:", "x:double", "s:double", "v:double"))
+    routes = spark.createDataFrame([(["AB", "BA", "AB", "BA"],), (["AB"],)], "route array<string>")
+    parts = patterns._stretches(routes, 2)
+    assert "Exchange" not in parts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.part for r in parts.collect()) == [["AB", "BA"], ["BA", "AB"]]
+
+
 def test_divisions_are_the_cheapest():
     rng = random.Random(8)
 

frequent_route_parts: shuffle counts instead of routes

Symptom: the job wrote 457 MB of shuffle data for a 47 MB log. Every round of growing parts sent each platoon's whole route once for every position in it, several times over.
Evidence: on 6.8 million rows, 165 MB of the shuffle were the log itself, with speeds and positions that routes don't need; the other 290 MB came from the joins of positions by platoon.
Fix: each round cuts the stretches from the stored routes within a task, keeps those whose shorter parts are frequent, and shuffles only their counts. vehicle_routes leaves position, speed and size out of the shuffle by platoon.
Effect: at 1 GB of input CPU 1493 -> 886 s, shuffle 3.65 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.16 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 822 -> 186 MB; at 6 GB of input CPU 5566 -> 3123 s, shuffle 29.92 -> 2.70 GB, spill 8.13 -> 0.00 GB, read 5.97 -> 0.92 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 940 -> 738 MB.

@@ -51,30 +51,41 @@ def platoon_convoys(traj: DataFrame, links: DataFrame, within: float = 10.0, lea
     ).drop("diagonal", "run")
 
 
+def _stretches(routes: DataFrame, size: int) -> DataFrame:
+    """Every ``part`` of ``size`` links in a row of each route, once however often the route has it."""
+    begins = F.sequence(F.lit(1), F.size("route") - (size - 1))
+    parts = F.transform(begins, lambda at: F.slice("route", at, F.lit(size)))
+    # Only a route that comes back to a link can have a part twice.
+    no_link_twice = F.size(F.array_distinct("route")) == F.size("route")
+    return routes.where(F.size("route") >= size).select(
+        F.explode(F.when(no_link_twice, parts).otherwise(F.array_distinct(parts))).alias("part"))
+
+
 def frequent_route_parts(traj: DataFrame, links: DataFrame, share: float = 0.01) -> DataFrame:
     """Sequences of links that at least two platoons and ``share`` of all travel in one piece.
 
     Parts grow by one link a round: a stretch of a route can only be frequent if it is so
-    without its first and without its last link. Parts within a longer one of the same
-    platoons are left out.
+    without its first and without its last link. Each round cuts the stretches from the
+    routes anew, so that only counts are shuffled. Parts within a longer one of the same
+    platoons are left out. Routes without a platoon's name count in the total only.
     """
     folder = run_dir(traj.sparkSession, "route-parts")
     routes = stored(vehicle_routes(traj, links).select("name", "route"), folder)
     total = routes.count()
     needed = max(2.0, share * total)
-    # Where frequent parts of the current length begin in each route; every single link may begin one.
-    starts = routes.select("name", "route", F.explode(F.sequence(F.lit(1), F.size("route"))).alias("at"))
+    named = routes.where(F.col("name").isNotNull())
     found, size = [], 1
     while True:
         size += 1
-        after = starts.select("name", (F.col("at") - 1).alias("at"))
-        grown = starts.join(after, ["name", "at"]).withColumn("part", F.slice("route", F.col("at"), F.lit(size)))
-        counts = grown.select("name", "part").distinct().groupBy("part").agg(F.count(F.lit(1)).alias("platoons"))
+        stretches = _stretches(named, size)
+        for begin in (1, 2) if found else ():
+            shorter = found[-1].select(F.col("part").alias("shorter"))
+            stretches = stretches.join(shorter, F.slice("part", begin, size - 1) == F.col("shorter"), "left_semi")
+        counts = stretches.groupBy("part").agg(F.count(F.lit(1)).alias("platoons"))
         counts = stored(counts.where(F.col("platoons") >= needed), folder)
         if counts.isEmpty():
             break
         found.append(counts)
-        starts = stored(grown.join(counts.select("part"), "part").select("name", "route", "at"), folder)
     if not found:
         found = [counts]
     parts = found[0]

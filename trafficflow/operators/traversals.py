@@ -101,9 +101,11 @@ def vehicle_routes(traj: DataFrame, links: DataFrame) -> DataFrame:
     """Each platoon's route: the links of its traversals in order of entry.
 
     The platoon-wide orig and dest come from a window over the same name
-    partitioning, so the route aggregate needs no join.
+    partitioning, so the route aggregate needs no join. Position, speed and size do
+    not change which links follow one another, so they are left out of the shuffle.
     """
-    series = platoon_series(traj, links)
+    unused = {c: F.lit(None).cast(traj.schema[c].dataType) for c in ("dn", "x", "s", "v")}
+    series = platoon_series(traj.withColumns(unused), links)
     whole = Window.partitionBy("name")
     series = series.select(
         "*", F.min("orig").over(whole).alias("_orig"), F.min("dest").over(whole).alias("_dest")
